@@ -48,8 +48,23 @@ def _bucketed(df: DataFrame, key: str, ts: str, bucket_us: int) -> DataFrame:
         .withColumn("_b", F.floor(F.col("_a") / F.lit(bucket_us)))
 
 
-def _windows(key: str, tiebreak: str):
-    inner = Window.partitionBy(key, "_b").orderBy("_a", tiebreak)
+def _join_summary(d: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Attach per-(key, bucket) summary columns; a NULL key is a group of its own."""
+    s = summary.withColumnRenamed(key, "_sk").withColumnRenamed("_b", "_sb")
+    cond = d[key].eqNullSafe(s["_sk"]) & d["_b"].eqNullSafe(s["_sb"])
+    return d.join(s, cond).drop("_sk", "_sb")
+
+
+def _numbered(d: DataFrame, key: str, tiebreak: str) -> DataFrame:
+    """Number rows within (key, bucket) in (time, tiebreak) order. Every
+    later step orders by this number, so rows tied on time and tiebreak (exact
+    repeats) keep one consistent order throughout."""
+    return d.withColumn("_rn", F.row_number().over(
+        Window.partitionBy(key, "_b").orderBy("_a", tiebreak)))
+
+
+def _windows(key: str):
+    inner = Window.partitionBy(key, "_b").orderBy("_rn")
     outer = Window.partitionBy(key).orderBy("_b")
     return inner, inner.rowsBetween(_UNB, Window.currentRow), outer.rowsBetween(_UNB, -1)
 
@@ -64,7 +79,8 @@ def release_times(requests: DataFrame, key: str, ts: str, tiebreak: str,
     cap = burst * interval_us
     d = _bucketed(requests, key, ts, bucket_us).withColumn(
         "_c", (F.col(cost) if cost else F.lit(1)).cast("bigint") * F.lit(interval_us))
-    ordered, running, before = _windows(key, tiebreak)
+    d = _numbered(d, key, tiebreak)
+    ordered, running, before = _windows(key)
     d = d.withColumn("_cl", F.sum("_c").over(running)) \
         .withColumn("_x", F.col("_a") - F.col("_cl") + F.col("_c"))
     d = d.withColumn("_ml_ex", F.max("_x").over(ordered.rowsBetween(_UNB, -1))) \
@@ -75,7 +91,7 @@ def release_times(requests: DataFrame, key: str, ts: str, tiebreak: str,
     s1 = s1.withColumn("_coff", F.coalesce(F.sum("_ctot").over(before), F.lit(0)))
     s1 = s1.withColumn("_mprev", F.max(F.col("_mtot") - F.col("_coff")).over(before))
     s1 = s1.select(key, "_b", "_coff", (F.col("_coff") + F.col("_mprev")).alias("_tat_prev"))
-    d = d.join(s1, [key, "_b"])
+    d = _join_summary(d, s1, key)
 
     prev_tat = F.col("_cl_ex") + F.greatest(F.col("_tat_prev"), F.col("_ml_ex"))
     d = d.withColumn("_u", F.greatest(F.col("_a"), prev_tat - (F.lit(cap) - F.col("_c"))))
@@ -84,11 +100,11 @@ def release_times(requests: DataFrame, key: str, ts: str, tiebreak: str,
     # Carry the running max of releases across buckets.
     s2 = d.groupBy(key, "_b").agg(F.max("_u").alias("_utot"))
     s2 = s2.select(key, "_b", F.max("_utot").over(before).alias("_sprev"))
-    d = d.join(s2, [key, "_b"])
+    d = _join_summary(d, s2, key)
     released = F.when(F.col("_c") <= F.lit(cap), F.greatest(F.col("_ul"), F.col("_sprev")))
     out = d.withColumn("released_us", released)
     return out.withColumn("released_at", from_micros(F.col("released_us"))) \
-        .drop("_a", "_b", "_c", "_cl", "_x", "_ml_ex", "_cl_ex", "_coff", "_tat_prev", "_u",
+        .drop("_a", "_b", "_rn", "_c", "_cl", "_x", "_ml_ex", "_cl_ex", "_coff", "_tat_prev", "_u",
               "_ul", "_sprev")
 
 
@@ -96,48 +112,50 @@ def _segment_starts(d: DataFrame, key: str, tiebreak: str, gap_us: int) -> DataF
     """Mark requests that find a full bucket whatever came before: a key's
     first request, and any request at least ``gap_us`` after the previous one.
     ``_seg`` is the time of the latest such start at or before each row."""
-    ordered, running, before = _windows(key, tiebreak)
+    d = _numbered(d, key, tiebreak)
+    ordered, running, before = _windows(key)
     d = d.withColumn("_prev_local", F.lag("_a").over(ordered))
     s = d.groupBy(key, "_b").agg(F.max("_a").alias("_amax"))
     s = s.select(key, "_b", F.max("_amax").over(before).alias("_prev_bucket"))
-    d = d.join(s, [key, "_b"])
+    d = _join_summary(d, s, key)
     prev = F.coalesce(F.col("_prev_local"), F.col("_prev_bucket"))
-    d = d.withColumn("_start", prev.isNull() | (F.col("_a") - prev >= F.lit(gap_us)))
+    d = d.withColumn("_start", F.col("_a").isNotNull()
+                     & (prev.isNull() | (F.col("_a") - prev >= F.lit(gap_us))))
     d = d.withColumn("_seg_local", F.max(F.when(F.col("_start"), F.col("_a"))).over(running))
     s2 = d.groupBy(key, "_b").agg(F.max(F.when(F.col("_start"), F.col("_a"))).alias("_smax"))
     s2 = s2.select(key, "_b", F.max("_smax").over(before).alias("_seg_prev"))
-    d = d.join(s2, [key, "_b"])
+    d = _join_summary(d, s2, key)
     return d.withColumn("_seg", F.coalesce(F.col("_seg_local"), F.col("_seg_prev")))
 
 
-def _walk_buckets(cap: int, interval_us: int):
+def _walk_buckets(cap: int):
     """Sequential token-bucket walk over rows sorted by segment and time.
 
     State is carried from batch to batch, so memory stays at one Arrow
-    batch however long a segment is.
+    batch however long a segment is. A row without a time gets no decision
+    and leaves the bucket as it was.
     """
     def walk(batches):
         import numpy as np
         credit = cap
         last = 0
         for pdf in batches:
-            a = pdf["_a"].to_numpy(dtype="int64")
-            c = pdf["_c"].to_numpy(dtype="int64")
-            start = pdf["_start"].to_numpy(dtype=bool)
-            out = np.empty(len(pdf), dtype=bool)
+            known = pdf["_a"].notna().to_numpy()
+            a = pdf["_a"].fillna(0).to_numpy(dtype="int64")
+            c = pdf["_c"].fillna(0).to_numpy(dtype="int64")
+            start = pdf["_start"].fillna(True).to_numpy(dtype=bool)
+            out = np.empty(len(pdf), dtype=object)
             for i in range(len(pdf)):
+                if not known[i]:
+                    out[i] = None
+                    continue
                 ai = int(a[i])
-                if start[i]:
-                    credit = cap
-                else:
-                    credit = min(cap, credit + max(0, ai - last))
+                credit = cap if start[i] else min(cap, credit + max(0, ai - last))
                 last = ai
                 ci = int(c[i])
-                if ci <= credit:
+                out[i] = ci <= credit
+                if out[i]:
                     credit -= ci
-                    out[i] = True
-                else:
-                    out[i] = False
             yield pdf.drop(columns=["_a", "_c", "_start"]).assign(admitted=out)
     return walk
 
@@ -153,8 +171,8 @@ def admissions(requests: DataFrame, key: str, ts: str, tiebreak: str,
         "_c", (F.col(cost) if cost else F.lit(1)).cast("bigint") * F.lit(interval_us))
     d = _segment_starts(d, key, tiebreak, cap)
     keep = [c for c in requests.columns]
-    d = d.select(*keep, "_a", "_c", "_start", "_seg")
-    d = d.repartition(key, "_seg").sortWithinPartitions(key, "_seg", "_a", tiebreak)
+    d = d.select(*keep, "_a", "_b", "_rn", "_c", "_start", "_seg")
+    d = d.repartition(key, "_seg").sortWithinPartitions(key, "_seg", "_b", "_rn")
     schema = requests.select(*keep).schema.add("admitted", "boolean")
-    d = d.drop("_seg")
-    return d.mapInPandas(_walk_buckets(cap, interval_us), schema)
+    d = d.drop("_seg", "_b", "_rn")
+    return d.mapInPandas(_walk_buckets(cap), schema)
