@@ -45,7 +45,7 @@ def capture_date(text: Column) -> Column:
 def form_encode(text: Column) -> Column:
     """Form encoding of UTF-8 text: letters, digits and ``.-*_`` kept, space
     as ``+``, every other byte ``%XX`` with upper-case hex."""
-    return F.replace(F.url_encode(text), F.lit("~"), F.lit("%7E"))
+    return F.url_encode(text)
 
 
 EPOCH_NTZ = "timestamp_ntz'1970-01-01 00:00:00'"
