@@ -46,19 +46,21 @@ def profile_columns() -> list:
 
 
 def parse_lookup_responses(lookups: DataFrame) -> DataFrame:
-    """One profile row per usable landed lookup."""
-    decoded = decode_lookups(distinct_lookups(lookups))
-    return decoded.where("usable").select("requested_id", "fetched_at", *profile_columns())
+    """One profile row per usable landed lookup. Bodies are decoded where
+    they are read; only decoded profiles move to drop landed copies."""
+    decoded = decode_lookups(lookups)
+    return decoded.where("usable").select("requested_id", "fetched_at", *profile_columns()) \
+        .dropDuplicates(["requested_id", "fetched_at"])
 
 
 def lookup_rejects(lookups: DataFrame) -> DataFrame:
     """Lookups that cannot be decoded: invalid JSON, or a first record whose
     view_count is not an integer. Errors and empty results are not rejects."""
-    decoded = decode_lookups(distinct_lookups(lookups))
+    decoded = decode_lookups(lookups)
     reason = F.when(~F.col("valid"), F.lit("invalid_json")) \
         .when(F.col("bad_record"), F.lit("bad_record"))
     return decoded.select(F.col("requested_id").alias("id"), "fetched_at", reason.alias("reason")) \
-        .where(F.col("reason").isNotNull())
+        .where(F.col("reason").isNotNull()).dropDuplicates(["id", "fetched_at"])
 
 
 def earliest_profiles(lookups: DataFrame) -> DataFrame:
@@ -66,8 +68,10 @@ def earliest_profiles(lookups: DataFrame) -> DataFrame:
 
     ``min_by`` over a struct is a hash aggregation with map-side partial
     results, so a key fetched many times is reduced before the shuffle.
+    Landed copies are identical, so they need no separate removal here.
     """
-    parsed = parse_lookup_responses(lookups)
+    parsed = decode_lookups(lookups).where("usable").select(
+        "requested_id", "fetched_at", *profile_columns())
     best = F.min_by(F.struct(*[F.col(c) for c in ["fetched_at", *USER_COLUMNS]]), F.col("fetched_at"))
     return parsed.groupBy("requested_id").agg(best.alias("p")) \
         .select("requested_id", "p.fetched_at", *[F.col(f"p.{c}").alias(c) for c in USER_COLUMNS])
@@ -90,11 +94,14 @@ def lookup_status(missing: DataFrame, lookups: DataFrame) -> DataFrame:
     """For each missing key: its lookup rows and whether they resolved it,
     found no user, failed, or were never made."""
     key = missing.columns[0]
-    decoded = decode_lookups(distinct_lookups(lookups))
-    per_key = decoded.groupBy("requested_id").agg(
+    flags = decode_lookups(lookups).select(
+        "requested_id", "fetched_at", "usable",
+        (F.col("valid") & (F.col("n_records") == 0)).alias("empty"))
+    distinct = flags.repartition("requested_id").dropDuplicates(["requested_id", "fetched_at"])
+    per_key = distinct.groupBy("requested_id").agg(
         F.count(F.lit(1)).alias("responses"),
         F.bool_or("usable").alias("any_usable"),
-        F.bool_or(F.col("valid") & (F.col("n_records") == 0)).alias("any_empty"),
+        F.bool_or("empty").alias("any_empty"),
     )
     j = missing.join(per_key, missing[key] == per_key["requested_id"], "left")
     status = F.when(F.col("any_usable"), F.lit("resolved")) \
@@ -107,9 +114,9 @@ def lookup_status(missing: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def stale_lookups(lookups: DataFrame, users: DataFrame) -> DataFrame:
     """Landed lookups for users the dimension already holds."""
-    known = users.select(F.col("id").alias("known_id")).distinct()
-    rows = distinct_lookups(lookups).select("id", "fetched_at")
-    return rows.join(known, rows["id"] == known["known_id"], "left_semi")
+    known = users.select(F.col("id").alias("known_id"))
+    rows = lookups.select("id", "fetched_at")
+    return rows.join(known, rows["id"] == known["known_id"], "left_semi").distinct()
 
 
 def dimension_duplicates(users: DataFrame) -> DataFrame:

@@ -67,9 +67,11 @@ def pending_files(files: DataFrame, snapshots: DataFrame) -> DataFrame:
     Timestamp and StreamID, with their record counts."""
     recs = landing_records(files).select(
         "path", F.get(F.col("fields"), 0).alias("Timestamp"), F.get(F.col("fields"), 1).alias("StreamID"))
-    staged = snapshots.select("Timestamp", "StreamID").where(
-        F.col("Timestamp").isNotNull() & F.col("StreamID").isNotNull()).distinct()
-    loaded = recs.join(staged, ["Timestamp", "StreamID"], "left_semi").select("path").distinct()
+    keys = recs.select("Timestamp", "StreamID").distinct()
+    # The staging table streams past the landing keys: when those are small
+    # enough, adaptive execution broadcasts them after measuring their size.
+    staged = snapshots.select("Timestamp", "StreamID").join(keys, ["Timestamp", "StreamID"], "left_semi")
+    loaded = recs.join(staged.distinct(), ["Timestamp", "StreamID"], "left_semi").select("path").distinct()
     counts = recs.groupBy("path").agg(F.count(F.lit(1)).alias("records"))
     return counts.join(loaded, "path", "left_anti")
 

@@ -22,11 +22,15 @@ run in parallel.
 
 A key holding a third of all rows must not land in one task. Both scans run
 in two levels: within ``(key, time bucket)`` windows in parallel, then over
-one summary row per bucket to carry state across bucket boundaries.
+one summary row per bucket to carry state across bucket boundaries. The
+summaries are derived from the rows they are joined back to, so those rows
+are persisted (memory, spilling to disk) at each fork and read once; a lost
+executor's share is recomputed from lineage.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -36,6 +40,8 @@ from ..session import ship_package
 
 DEFAULT_BUCKET_US = 60 * 1_000_000
 _UNB = Window.unboundedPreceding
+# Bucket of rows without a time; they sort before every timed bucket.
+_NO_TIME_BUCKET = -(2 ** 62)
 
 
 def interval_from_rate(rate_per_second: float) -> int:
@@ -43,88 +49,92 @@ def interval_from_rate(rate_per_second: float) -> int:
     return int(round(1_000_000 / rate_per_second))
 
 
-def _bucketed(df: DataFrame, key: str, ts: str, bucket_us: int) -> DataFrame:
-    return df.withColumn("_a", micros(F.col(ts))) \
-        .withColumn("_b", F.floor(F.col("_a") / F.lit(bucket_us)))
+def _prepare(requests: DataFrame, key: str, ts: str, tiebreak: str, cost: str | None,
+             interval_us: int, bucket_us: int, distinct_by: str | None) -> DataFrame:
+    """Add the group ``_g`` (a struct of the key, so NULL keys form one group
+    under plain equality), time ``_a`` in microseconds, bucket ``_b``, cost
+    ``_c`` in microseconds of refill, and the row number ``_rn`` in
+    ``(time, tiebreak)`` order within ``(_g, _b)``.
 
-
-def _join_summary(d: DataFrame, summary: DataFrame, key: str) -> DataFrame:
-    """Attach per-(key, bucket) summary columns; a NULL key is a group of its own."""
-    s = summary.withColumnRenamed(key, "_sk").withColumnRenamed("_b", "_sb")
-    cond = d[key].eqNullSafe(s["_sk"]) & d["_b"].eqNullSafe(s["_sb"])
-    return d.join(s, cond).drop("_sk", "_sb")
-
-
-def _numbered(d: DataFrame, key: str, tiebreak: str) -> DataFrame:
-    """Number rows within (key, bucket) in (time, tiebreak) order. Every
-    later step orders by this number, so rows tied on time and tiebreak (exact
-    repeats) keep one consistent order throughout."""
+    Rows are hash-partitioned on ``(_g, _b)`` once; repeats named by
+    ``distinct_by`` are dropped inside that partitioning, and every later
+    window, summary and join reuses it.
+    """
+    d = requests.withColumn("_g", F.struct(F.col(key).alias("k"))) \
+        .withColumn("_a", micros(F.col(ts))) \
+        .withColumn("_b", F.coalesce(F.floor(F.col("_a") / F.lit(bucket_us)), F.lit(_NO_TIME_BUCKET))) \
+        .withColumn("_c", (F.col(cost) if cost else F.lit(1)).cast("bigint") * F.lit(interval_us))
+    d = d.repartition("_g", "_b")
+    if distinct_by:
+        d = d.dropDuplicates(["_g", "_b", distinct_by])
     return d.withColumn("_rn", F.row_number().over(
-        Window.partitionBy(key, "_b").orderBy("_a", tiebreak)))
+        Window.partitionBy("_g", "_b").orderBy("_a", tiebreak)))
 
 
-def _windows(key: str):
-    inner = Window.partitionBy(key, "_b").orderBy("_rn")
-    outer = Window.partitionBy(key).orderBy("_b")
+def _windows():
+    inner = Window.partitionBy("_g", "_b").orderBy("_rn")
+    outer = Window.partitionBy("_g").orderBy("_b")
     return inner, inner.rowsBetween(_UNB, Window.currentRow), outer.rowsBetween(_UNB, -1)
 
 
 def release_times(requests: DataFrame, key: str, ts: str, tiebreak: str,
                   cost: str | None = None, interval_us: int = 100_000, burst: int = 30,
-                  bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
-    """Each request with ``released_at``: the earliest instant not before its
-    own time nor the key's previous release at which the bucket holds its
-    cost in tokens. Requests are served in ``(ts, tiebreak)`` order per key.
-    A request costing more than ``burst`` is never released (NULL)."""
+                  bucket_us: int = DEFAULT_BUCKET_US, distinct_by: str | None = None) -> DataFrame:
+    """Each request with ``released_us`` / ``released_at``: the earliest
+    instant not before its own time nor the key's previous release at which
+    the bucket holds its cost in tokens. Requests are served in
+    ``(ts, tiebreak)`` order per key; none is dropped. A request costing
+    more than ``burst``, or without a time, is never released (NULL)."""
     cap = burst * interval_us
-    d = _bucketed(requests, key, ts, bucket_us).withColumn(
-        "_c", (F.col(cost) if cost else F.lit(1)).cast("bigint") * F.lit(interval_us))
-    d = _numbered(d, key, tiebreak)
-    ordered, running, before = _windows(key)
+    d = _prepare(requests, key, ts, tiebreak, cost, interval_us, bucket_us, distinct_by)
+    ordered, running, before = _windows()
     d = d.withColumn("_cl", F.sum("_c").over(running)) \
         .withColumn("_x", F.col("_a") - F.col("_cl") + F.col("_c"))
     d = d.withColumn("_ml_ex", F.max("_x").over(ordered.rowsBetween(_UNB, -1))) \
-        .withColumn("_cl_ex", F.col("_cl") - F.col("_c"))
+        .withColumn("_cl_ex", F.col("_cl") - F.col("_c")).persist(StorageLevel.MEMORY_AND_DISK)
 
-    # Carry the running sum and running max across buckets.
-    s1 = d.groupBy(key, "_b").agg(F.sum("_c").alias("_ctot"), F.max("_x").alias("_mtot"))
+    # Carry the running sum and running max across buckets: one small row
+    # per (key, bucket), scanned per key, joined back on (key, bucket).
+    s1 = d.groupBy("_g", "_b").agg(F.sum("_c").alias("_ctot"), F.max("_x").alias("_mtot"))
     s1 = s1.withColumn("_coff", F.coalesce(F.sum("_ctot").over(before), F.lit(0)))
     s1 = s1.withColumn("_mprev", F.max(F.col("_mtot") - F.col("_coff")).over(before))
-    s1 = s1.select(key, "_b", "_coff", (F.col("_coff") + F.col("_mprev")).alias("_tat_prev"))
-    d = _join_summary(d, s1, key)
+    s1 = s1.select("_g", "_b", (F.col("_coff") + F.col("_mprev")).alias("_tat_prev"))
+    d = d.join(s1, ["_g", "_b"])
 
     prev_tat = F.col("_cl_ex") + F.greatest(F.col("_tat_prev"), F.col("_ml_ex"))
     d = d.withColumn("_u", F.greatest(F.col("_a"), prev_tat - (F.lit(cap) - F.col("_c"))))
-    d = d.withColumn("_ul", F.max("_u").over(running))
-
-    # Carry the running max of releases across buckets.
-    s2 = d.groupBy(key, "_b").agg(F.max("_u").alias("_utot"))
-    s2 = s2.select(key, "_b", F.max("_utot").over(before).alias("_sprev"))
-    d = _join_summary(d, s2, key)
-    released = F.when(F.col("_c") <= F.lit(cap), F.greatest(F.col("_ul"), F.col("_sprev")))
+    d = d.withColumn("_ul", F.max("_u").over(running)).persist(StorageLevel.MEMORY_AND_DISK)
+
+    # Carry the running max of releases across buckets the same way.
+    s2 = d.groupBy("_g", "_b").agg(F.max("_u").alias("_utot"))
+    s2 = s2.select("_g", "_b", F.max("_utot").over(before).alias("_sprev"))
+    d = d.join(s2, ["_g", "_b"])
+    released = F.when((F.col("_c") <= F.lit(cap)) & F.col("_a").isNotNull(),
+                      F.greatest(F.col("_ul"), F.col("_sprev")))
     out = d.withColumn("released_us", released)
     return out.withColumn("released_at", from_micros(F.col("released_us"))) \
-        .drop("_a", "_b", "_rn", "_c", "_cl", "_x", "_ml_ex", "_cl_ex", "_coff", "_tat_prev", "_u",
+        .drop("_g", "_a", "_b", "_rn", "_c", "_cl", "_x", "_ml_ex", "_cl_ex", "_tat_prev", "_u",
               "_ul", "_sprev")
 
 
-def _segment_starts(d: DataFrame, key: str, tiebreak: str, gap_us: int) -> DataFrame:
+def _segment_starts(d: DataFrame, gap_us: int) -> DataFrame:
     """Mark requests that find a full bucket whatever came before: a key's
-    first request, and any request at least ``gap_us`` after the previous one.
-    ``_seg`` is the time of the latest such start at or before each row."""
-    d = _numbered(d, key, tiebreak)
-    ordered, running, before = _windows(key)
-    d = d.withColumn("_prev_local", F.lag("_a").over(ordered))
-    s = d.groupBy(key, "_b").agg(F.max("_a").alias("_amax"))
-    s = s.select(key, "_b", F.max("_amax").over(before).alias("_prev_bucket"))
-    d = _join_summary(d, s, key)
+    first timed request, and any request at least ``gap_us`` after the
+    previous one. ``_seg`` is the time of the latest such start at or
+    before each row."""
+    ordered, running, before = _windows()
+    d = d.withColumn("_prev_local", F.lag("_a").over(ordered)).persist(StorageLevel.MEMORY_AND_DISK)
+    s = d.groupBy("_g", "_b").agg(F.max("_a").alias("_amax"))
+    s = s.select("_g", "_b", F.max("_amax").over(before).alias("_prev_bucket"))
+    d = d.join(s, ["_g", "_b"])
     prev = F.coalesce(F.col("_prev_local"), F.col("_prev_bucket"))
     d = d.withColumn("_start", F.col("_a").isNotNull()
                      & (prev.isNull() | (F.col("_a") - prev >= F.lit(gap_us))))
-    d = d.withColumn("_seg_local", F.max(F.when(F.col("_start"), F.col("_a"))).over(running))
-    s2 = d.groupBy(key, "_b").agg(F.max(F.when(F.col("_start"), F.col("_a"))).alias("_smax"))
-    s2 = s2.select(key, "_b", F.max("_smax").over(before).alias("_seg_prev"))
-    d = _join_summary(d, s2, key)
+    d = d.withColumn("_seg_local", F.max(F.when(F.col("_start"), F.col("_a"))).over(running)) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    s2 = d.groupBy("_g", "_b").agg(F.max(F.when(F.col("_start"), F.col("_a"))).alias("_smax"))
+    s2 = s2.select("_g", "_b", F.max("_smax").over(before).alias("_seg_prev"))
+    d = d.join(s2, ["_g", "_b"])
     return d.withColumn("_seg", F.coalesce(F.col("_seg_local"), F.col("_seg_prev")))
 
 
@@ -162,17 +172,17 @@ def _walk_buckets(cap: int):
 
 def admissions(requests: DataFrame, key: str, ts: str, tiebreak: str,
                cost: str | None = None, interval_us: int = 100_000, burst: int = 30,
-               bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+               bucket_us: int = DEFAULT_BUCKET_US, distinct_by: str | None = None) -> DataFrame:
     """Each request with ``admitted``: whether a whole ``cost`` of tokens was
-    available when it came, in ``(ts, tiebreak)`` order per key."""
+    available when it came, in ``(ts, tiebreak)`` order per key; a refused
+    request takes nothing. Rows without a time get NULL."""
     ship_package(requests.sparkSession, __name__)
     cap = burst * interval_us
-    d = _bucketed(requests, key, ts, bucket_us).withColumn(
-        "_c", (F.col(cost) if cost else F.lit(1)).cast("bigint") * F.lit(interval_us))
-    d = _segment_starts(d, key, tiebreak, cap)
-    keep = [c for c in requests.columns]
-    d = d.select(*keep, "_a", "_b", "_rn", "_c", "_start", "_seg")
-    d = d.repartition(key, "_seg").sortWithinPartitions(key, "_seg", "_b", "_rn")
+    d = _prepare(requests, key, ts, tiebreak, cost, interval_us, bucket_us, distinct_by)
+    d = _segment_starts(d, cap)
+    keep = list(requests.columns)
+    d = d.select(*keep, "_g", "_a", "_b", "_rn", "_c", "_start", "_seg")
+    # Segments are independent, so they spread over tasks even for a hot key.
+    d = d.repartition("_g", "_seg").sortWithinPartitions("_g", "_seg", "_b", "_rn")
     schema = requests.select(*keep).schema.add("admitted", "boolean")
-    d = d.drop("_seg", "_b", "_rn")
-    return d.mapInPandas(_walk_buckets(cap), schema)
+    return d.drop("_g", "_seg", "_b", "_rn").mapInPandas(_walk_buckets(cap), schema)

@@ -15,14 +15,16 @@ BURST = 30
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The request log with repeated log lines dropped."""
-    return read_table(spark, data_dir, "api_requests").dropDuplicates(["request_id"])
+    """The request log; repeated log lines (equal request_id) are dropped by
+    the rate-limit operators inside their own partitioning."""
+    return read_table(spark, data_dir, "api_requests")
 
 
 def throttle_release_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with its release time and delay; none is dropped."""
     out = T.release_times(requests(spark, data_dir), "client_id", "requested_at", "request_id",
-                          cost="cost", interval_us=T.interval_from_rate(RATE_PER_SECOND), burst=BURST)
+                          cost="cost", interval_us=T.interval_from_rate(RATE_PER_SECOND), burst=BURST,
+                          distinct_by="request_id")
     return out.select("request_id", "client_id", "requested_at", "released_at",
                       (F.col("released_us") - micros(F.col("requested_at"))).alias("delay_us"))
 
@@ -40,7 +42,8 @@ def throttle_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_bucket_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request flagged admitted or refused by its client's bucket."""
     out = T.admissions(requests(spark, data_dir), "client_id", "requested_at", "request_id",
-                       cost="cost", interval_us=T.interval_from_rate(RATE_PER_SECOND), burst=BURST)
+                       cost="cost", interval_us=T.interval_from_rate(RATE_PER_SECOND), burst=BURST,
+                       distinct_by="request_id")
     return out.select("request_id", "client_id", "requested_at", "admitted")
 
 

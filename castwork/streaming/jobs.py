@@ -6,13 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import json as J
 from ..operators import pages as P
 from ..operators import reconcile as R
 from ..operators import staging as G
 from ..operators.throttle import interval_from_rate
 from . import throttle as T
-from ..schemas import CORRUPT, LISTING_RECORD, SNAPSHOT_COLUMNS, text_schema
+from ..schemas import SNAPSHOT_COLUMNS, text_schema
 from ..session import work_dir
 from ..sources import files
 from ..sources.landing import RUN_FILE_GLOB, relative_path
@@ -100,33 +99,14 @@ def flatten_pages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Pages -> per-run summary --------------------------------------------------
 
-def page_stats(decoded: DataFrame) -> DataFrame:
-    """Per page: good records, fetch time, and whether it has data / a cursor."""
-    recs = F.transform(F.coalesce(F.col("env.data"), F.array().cast("array<string>")),
-                       lambda x: F.from_json(x, LISTING_RECORD, J.PERMISSIVE))
-    good = F.size(F.filter(recs, lambda r: r.isNotNull() & r[CORRUPT].isNull()))
-    return decoded.select("run_id", "page_no", "fetched_at", "has_data", "has_cursor",
-                          F.when(F.col("valid"), good).otherwise(F.lit(0)).alias("good"))
-
-
-def summarise_pages(stats: DataFrame) -> DataFrame:
-    last = F.max_by(F.struct("has_data", "has_cursor"), F.struct("page_no", "fetched_at"))
-    return stats.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("pages"), F.sum("good").cast("bigint").alias("records"),
-        F.min("fetched_at").alias("first_fetch"), F.max("fetched_at").alias("last_fetch"),
-        last.alias("last"))
-
-
 def finish_summary(agg: DataFrame) -> DataFrame:
-    return agg.select("run_id", "pages", "records", "first_fetch", "last_fetch",
-                      (F.coalesce(F.col("last.has_data"), F.lit(False))
-                       & ~F.coalesce(F.col("last.has_cursor"), F.lit(False))).alias("complete"))
+    return agg.select("run_id", "pages", "records", "first_fetch", "last_fetch", P.completeness())
 
 
 def run_summary(spark: SparkSession, pages: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Keep the per-run summary current; the summary is rewritten whole each
     batch (one small row per run)."""
-    agg = summarise_pages(page_stats(P.decode_pages(pages.dropDuplicates(P.PAGE_KEY))))
+    agg = P.summarise_runs(P.page_stats(P.decode_pages(pages.dropDuplicates(P.PAGE_KEY))))
 
     def write(batch: DataFrame, batch_id: int):
         finish_summary(batch).write.mode("overwrite").parquet(f"{out_dir}/summary")
