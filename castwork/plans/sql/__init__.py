@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating the results of jobs whose output
+"""SQL statements (DuckDB dialect) of the results of jobs whose output
 plain SQL can express, over the tables registered as views by name. The
 tests compare each job with its statement."""
 

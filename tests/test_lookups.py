@@ -60,7 +60,7 @@ def test_status_of_missing_keys(spark):
     assert got == {"a": (1, "resolved"), "b": (1, "empty"), "c": (1, "failed"), "d": (0, "not_requested")}
 
 
-def test_jobs_match_reference_sql(spark, sf01):
+def test_jobs_match_sql_statements(spark, sf01):
     same_bag(plans.parse_lookup_responses(spark, sf01), sf01, sql.load("usable_lookups"))
     same_bag(plans.quarantine_bad_lookups(spark, sf01), sf01, sql.load("bad_lookups"))
     same_bag(plans.dedupe_lookup_responses(spark, sf01), sf01, sql.load("earliest_profiles"))

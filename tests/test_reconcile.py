@@ -55,7 +55,7 @@ def test_missing_user_table_reads_empty_and_creates_nothing(spark, tmp):
     assert not os.path.exists(path)
 
 
-def test_jobs_match_reference_sql(spark, sf01):
+def test_jobs_match_sql_statements(spark, sf01):
     assert same_bag(plans.find_missing_broadcasters(spark, sf01), sf01, sql.load("missing_broadcasters")) > 0
     assert same_bag(plans.keys_intersect(spark, sf01), sf01, sql.load("broadcasters_with_profile")) > 0
     same_bag(plans.key_coverage_counts(spark, sf01), sf01, sql.load("key_coverage"))

@@ -80,7 +80,7 @@ def test_pending_runs_are_files_not_yet_staged(spark):
     assert [(r.path, r.records) for r in G.pending_files(files, staged).collect()] == [("landing/stream_b.tsv", 1)]
 
 
-def test_jobs_match_reference_sql(spark, sf01):
+def test_jobs_match_sql_statements(spark, sf01):
     same_bag(plans.landing_inventory(spark, sf01), sf01, sql.load("run_file_sizes"))
     same_bag(plans.staging_preview(spark, sf01), sf01, sql.load("staging_first_rows"))
     same_bag(plans.daily_snapshot_counts(spark, sf01), sf01, sql.load("snapshots_per_day"))
