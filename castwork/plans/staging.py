@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import staging as G
+from ..operators.repair import repair_split_rows
 from ..schemas import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, USER_COLUMNS, USER_SCHEMA
 from ..session import work_dir
 from ..sources.landing import inventory
@@ -104,3 +105,9 @@ def export_user_dimension_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "user-text")
     write_tsv(read_table(spark, data_dir, "user_profiles").select(*USER_COLUMNS), path, header=True)
     return read_tsv(spark, path, USER_SCHEMA, header=True)
+
+
+def split_row_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows rebuilt into their original records where a tab-split
+    load shifted or broke them; see ``castwork.operators.repair``."""
+    return repair_split_rows(read_table(spark, data_dir, "stream_snapshots"))
