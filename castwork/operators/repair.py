@@ -21,6 +21,7 @@ Output: the 14 columns plus ``repair`` (``intact``, ``unquoted``,
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,7 +89,9 @@ def repair_split_rows(snapshots: DataFrame) -> DataFrame:
     k_expr, shifted = _shift(cols)
     kind = F.when(first_half, F.lit("first")).when(second_half, F.lit("second")) \
         .when(cols[TITLE].rlike(CLOSED), F.lit("unquoted")).otherwise(F.lit("other"))
-    tagged = rows.withColumn("_kind", kind).withColumn("_k", F.when(F.col("_kind") == "other", k_expr))
+    # Every output branch reads the tagged rows once from here.
+    tagged = rows.withColumn("_kind", kind).withColumn("_k", F.when(F.col("_kind") == "other", k_expr)) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
 
     def blanked(cs):
         return [F.coalesce(c, F.lit("")).alias(n) for c, n in zip(cs, SNAPSHOT_COLUMNS)]

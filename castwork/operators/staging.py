@@ -7,6 +7,7 @@ rejected with its path and position instead of being stored shifted.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,14 +42,16 @@ def record_rejects(records: DataFrame) -> DataFrame:
 
 
 def load_report(files: DataFrame) -> DataFrame:
-    """Per run file, zero-byte ones included: records loaded and rejected."""
-    runs = files.where(is_run_file(F.col("path"))).select("path")
-    per_file = landing_records(files).groupBy("path").agg(
-        F.count_if(F.size("fields") == N_FIELDS).alias("loaded"),
-        F.count_if(F.size("fields") != N_FIELDS).alias("rejected"))
-    return runs.join(per_file, "path", "left").select(
-        "path", F.coalesce("loaded", F.lit(0)).cast("bigint").alias("loaded"),
-        F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"))
+    """Per run file, zero-byte ones included: records loaded and rejected.
+    Counted inside each file's row: no explode, no shuffle."""
+    runs = files.where(is_run_file(F.col("path")))
+    records = T.split_records(F.col("content"))
+    counts = F.transform(F.slice(records, 2, F.greatest(F.size(records) - 1, F.lit(0))),
+                         lambda r: F.size(T.split_fields(r)))
+    good = F.size(F.filter(F.col("_n"), lambda n: n == N_FIELDS))
+    return runs.select("path", counts.alias("_n")).select(
+        "path", good.cast("bigint").alias("loaded"),
+        (F.size("_n") - good).cast("bigint").alias("rejected"))
 
 
 def raw_delimited(files: DataFrame) -> DataFrame:
@@ -66,7 +69,8 @@ def pending_files(files: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Run files none of whose records is in staging yet, matched on
     Timestamp and StreamID, with their record counts."""
     recs = landing_records(files).select(
-        "path", F.get(F.col("fields"), 0).alias("Timestamp"), F.get(F.col("fields"), 1).alias("StreamID"))
+        "path", F.get(F.col("fields"), 0).alias("Timestamp"), F.get(F.col("fields"), 1).alias("StreamID")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     keys = recs.select("Timestamp", "StreamID").distinct()
     # The staging table streams past the landing keys: when those are small
     # enough, adaptive execution broadcasts them after measuring their size.

@@ -77,7 +77,11 @@ def flatten_pages_query(pages: DataFrame, out_dir: str, checkpoint: str) -> tupl
         return P.snapshot_rows(P.page_records(batch))
 
     def rejects(batch):
-        return P.page_rejects(batch, P.page_records(batch))
+        records = P.page_records(batch)
+        invalid = batch.where(~F.col("valid")).select(
+            *P.PAGE_KEY, F.lit("invalid_json").alias("reason"), F.lit(None).cast("int").alias("record_index"))
+        bad = records.where(F.col("bad")).select(*P.PAGE_KEY, F.lit("bad_record").alias("reason"), "record_index")
+        return invalid.unionByName(bad)
 
     sink = _batch_writer([(f"{out_dir}/rows", rows), (f"{out_dir}/rejects", rejects)])
     return decoded, sink
