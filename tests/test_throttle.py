@@ -116,3 +116,21 @@ def test_request_log_jobs_match_model(spark, sf001):
     counts = plans.token_bucket_admission_counts(spark, sf001).collect()
     assert sum(r.admitted for r in counts) == sum(adm.values())
     assert all(r.admitted + r.refused == r.requests for r in counts)
+
+
+def test_hot_client_is_spread_over_tasks(spark):
+    # A third of the requests come from one client, spread over an hour.
+    rows = [(i, "hot" if i % 3 == 0 else f"c{i % 50}", i * 600_000, 1) for i in range(6000)]
+    df = frame(spark, rows)
+    prepared = T._prepare(df, "k", "t", "id", "cost", 100_000, 60_000_000, None)
+    # Tiny test data would otherwise be coalesced into one partition.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = prepared.where(F.col("k") == "hot").select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert parts > 1
+    rel = run_release(spark, rows, 100_000, 30, 60_000_000)
+    assert rel == model_release(rows, 100_000, 30)
+    adm = run_admit(spark, rows, 100_000, 30, 60_000_000)
+    assert adm == model_admit(rows, 100_000, 30)
