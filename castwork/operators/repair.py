@@ -96,12 +96,15 @@ def repair_split_rows(snapshots: DataFrame) -> DataFrame:
     def blanked(cs):
         return [F.coalesce(c, F.lit("")).alias(n) for c, n in zip(cs, SNAPSHOT_COLUMNS)]
 
-    intact = tagged.where((F.col("_kind") == "other") & (F.col("_k") == 0)) \
-        .select(*blanked(_columns(tagged)), F.lit("intact").alias("repair"))
-    unq = [_unquote(c) if i == TITLE else c for i, c in enumerate(_columns(tagged))]
-    unquoted = tagged.where(F.col("_kind") == "unquoted").select(*blanked(unq), F.lit("unquoted").alias("repair"))
-    shifted_rows = tagged.where((F.col("_kind") == "other") & (F.col("_k") > 0)) \
-        .select(*blanked(shifted), F.lit("shifted").alias("repair"))
+    # Rows repaired on their own: one projection choosing per row.
+    single = tagged.where(~F.col("_kind").isin("first", "second"))
+    unq = [_unquote(c) if i == TITLE else c for i, c in enumerate(_columns(single))]
+    is_unquoted = F.col("_kind") == "unquoted"
+    is_shifted = (F.col("_kind") == "other") & (F.col("_k") > 0)
+    chosen = [F.when(is_unquoted, u).when(is_shifted, sh).otherwise(c)
+              for u, sh, c in zip(unq, shifted, _columns(single))]
+    repair = F.when(is_unquoted, F.lit("unquoted")).when(is_shifted, F.lit("shifted")).otherwise(F.lit("intact"))
+    rows_fixed = single.select(*blanked(chosen), repair.alias("repair"))
 
     halves = tagged.where(F.col("_kind").isin("first", "second")).select(
         "*", F.when(F.col("_kind") == "first", F.col("StreamerLoginName"))
@@ -119,4 +122,4 @@ def repair_split_rows(snapshots: DataFrame) -> DataFrame:
         [F.col(f"_s{i}") for i in range(1, len(SNAPSHOT_COLUMNS) - TITLE)]
     joined = pair.select(*blanked(joined_cols), F.lit("joined").alias("repair"))
     unpaired = halves.where(~pairable).select(*blanked(_columns(halves)), F.lit("unpaired").alias("repair"))
-    return intact.unionByName(unquoted).unionByName(shifted_rows).unionByName(joined).unionByName(unpaired)
+    return rows_fixed.unionByName(joined).unionByName(unpaired)
