@@ -43,9 +43,14 @@ def is_valid(envelope: Column) -> Column:
     return envelope.isNotNull() & envelope[CORRUPT].isNull()
 
 
+def next_cursor(envelope: Column) -> Column:
+    """The cursor naming the next page; NULL marks the last page of a run."""
+    return envelope["pagination"]["cursor"]
+
+
 def has_cursor(envelope: Column) -> Column:
     """True when the page names a next page."""
-    cursor = envelope["pagination"]["cursor"]
+    cursor = next_cursor(envelope)
     return cursor.isNotNull() & (cursor != F.lit(""))
 
 

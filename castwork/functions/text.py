@@ -26,6 +26,11 @@ def bool_to_text(c: Column) -> Column:
     return F.initcap(c.cast("string"))
 
 
+def int_to_text(c: Column) -> Column:
+    """An integer as decimal text."""
+    return c.cast("bigint").cast("string")
+
+
 def blank(c: Column) -> Column:
     """NULL as empty text: stored layouts cannot tell them apart."""
     return F.coalesce(c.cast("string"), F.lit(""))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import json as J
-from ..functions.text import blank
+from ..functions.text import blank, int_to_text
 from ..schemas import CORRUPT, USER_COLUMNS
 
 LOOKUP_KEY = ["id", "fetched_at"]
@@ -42,7 +42,8 @@ def decode_lookups(lookups: DataFrame) -> DataFrame:
 
 def profile_columns() -> list:
     """The 10 profile columns of a decoded record, text, missing as ''."""
-    return [blank(F.col(f"rec.{c}")).alias(c) for c in USER_COLUMNS]
+    return [blank(int_to_text(F.col(f"rec.{c}")) if c == "view_count" else F.col(f"rec.{c}")).alias(c)
+            for c in USER_COLUMNS]
 
 
 def parse_lookup_responses(lookups: DataFrame) -> DataFrame:

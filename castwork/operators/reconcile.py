@@ -62,6 +62,11 @@ def missing_keys(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     return tagged_keys(fact, dimension).where(F.col("side") == FACT).drop("side")
 
 
+def keys_except(fact: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Fact keys minus those on both sides: the same set as ``missing_keys``."""
+    return missing_keys(fact, dimension)
+
+
 def keys_intersect(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """Distinct keys present on both sides."""
     return tagged_keys(fact, dimension).where(F.col("side") == F.lit(FACT | DIMENSION)).drop("side")
