@@ -86,3 +86,16 @@ def test_refresh_appends_once_and_never_twice(spark, sf01, tmp):
     assert counts.fact_keys == before.fact_keys
     assert counts.missing_keys == before.missing_keys - added
     assert out.appended.count() == 0
+
+
+def test_appended_files_carry_one_header_each(spark, sf01, tmp):
+    import glob
+    appended = f"{tmp}/users-appended"
+    plans.refresh_user_dimension(spark, sf01, appended)
+    parts = glob.glob(f"{appended}/**/*.tsv", recursive=True)
+    assert parts
+    for part in parts:
+        with open(part, encoding="utf-8") as f:
+            text = f.read()
+        assert text.startswith("id\tlogin\tdisplay_name\t")
+        assert text.count("id\tlogin\tdisplay_name\ttype\tbroadcaster_type") == 1

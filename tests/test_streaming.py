@@ -93,3 +93,13 @@ def test_landing_stream_loads_each_file_once(spark, tmp):
     S.ingest_landing(spark, S.landing_stream(spark, os.path.join(root, "landing"), root), staging)
     got = S.staged(spark, staging).collect()
     assert collections.Counter(r.path for r in got) == {"landing/stream_1.tsv": 2, "landing/stream_2.tsv": 3}
+
+
+def test_replayed_batch_replaces_its_own_output(spark, tmp):
+    out = os.path.join(tmp, "sink")
+    write = S._batch_writer([(out, lambda b: b)])
+    batch = spark.createDataFrame([("a",), ("b",)], "k string")
+    write(batch, 0)
+    write(batch, 0)
+    write(spark.createDataFrame([("c",)], "k string"), 1)
+    assert sorted(r.k for r in spark.read.parquet(out).collect()) == ["a", "b", "c"]
