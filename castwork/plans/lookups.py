@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,7 +106,11 @@ def refresh_dimension(spark: SparkSession, snapshots: DataFrame, base_users: Dat
         F.count_if(F.col("side").bitwiseAND(F.lit(R.FACT)) != 0).alias("fact_keys"),
         F.count_if(F.col("side") == F.lit(R.FACT)).alias("missing_keys"))
     # One small row, taken before the append changes what the inputs read.
-    counts = spark.createDataFrame([report.first()], report.schema)
+    row = report.first()
+    logging.getLogger(__name__).info(
+        "user dimension refresh: %d dimension keys, %d fact keys, %d missing",
+        row.dimension_keys, row.fact_keys, row.missing_keys)
+    counts = spark.createDataFrame([row], report.schema)
     missing = tagged.where(F.col("side") == R.FACT).select("StreamerUserID")
     found = L.lookup_join(missing, lookups, "inner", key="StreamerUserID").select(*USER_COLUMNS)
     batch = f"{appended_dir.rstrip('/')}/{work_dir(spark, 'refresh').rsplit('/', 1)[1]}"
