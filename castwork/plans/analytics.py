@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from ..functions.text import parse_capture_time
+from ..functions.text import micros, parse_capture_time
 from ..operators.staging import without_header_rows
 from ..sources.tables import read_table
 
@@ -51,3 +52,39 @@ def game_daily_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.join(runs, "capture_date").select(
         "capture_date", "GameID", "captures", "broadcasters", "viewer_sum", "peak_viewers",
         (F.col("viewer_sum") / F.col("runs")).alias("avg_concurrent_viewers"))
+
+
+def next_capture_times(captures: DataFrame) -> DataFrame:
+    """Each distinct (StreamID, captured_at) with the broadcast's next later
+    capture time (NULL for its last one).
+
+    Found in two levels so a broadcast seen in a huge number of runs does not
+    sit in one task: ``lead`` within (broadcast, capture date), then the
+    first capture of the broadcast's next date for each date's last capture.
+    """
+    times = captures.select("StreamID", "captured_at", "capture_date") \
+        .repartition("StreamID", "capture_date").dropDuplicates(["StreamID", "capture_date", "captured_at"])
+    within = Window.partitionBy("StreamID", "capture_date").orderBy("captured_at")
+    local = times.withColumn("_next", F.lead("captured_at").over(within))
+    days = times.groupBy("StreamID", "capture_date").agg(F.min("captured_at").alias("_first"))
+    days = days.select("StreamID", "capture_date", F.lead("_first").over(
+        Window.partitionBy("StreamID").orderBy("capture_date")).alias("_next_day"))
+    return local.join(days, ["StreamID", "capture_date"]).select(
+        "StreamID", "captured_at", F.coalesce("_next", "_next_day").alias("next_at"))
+
+
+def game_viewer_hours(spark: SparkSession, data_dir: str, max_gap_minutes: int = 60) -> DataFrame:
+    """Viewer-hours per capture date and game: each capture's viewer count
+    times the time until the broadcast's next capture, at most
+    ``max_gap_minutes`` (a broadcast's last capture adds nothing). Sums are
+    exact (decimal viewer-microseconds) before the one conversion to hours."""
+    c = _captures(read_table(spark, data_dir, "stream_snapshots"))
+    nxt = next_capture_times(c)
+    cap_us = max_gap_minutes * 60 * 1_000_000
+    j = c.join(nxt, ["StreamID", "captured_at"])
+    covered = F.least(F.coalesce(micros(F.col("next_at")) - micros(F.col("captured_at")), F.lit(0)),
+                      F.lit(cap_us))
+    weighted = F.col("viewers").cast("decimal(20,0)") * covered.cast("decimal(20,0)")
+    agg = j.groupBy("capture_date", "GameID").agg(F.sum(weighted).alias("_vus"))
+    return agg.select("capture_date", "GameID",
+                      (F.coalesce(F.col("_vus"), F.lit(0)) / F.lit(3_600_000_000)).cast("double").alias("viewer_hours"))
