@@ -267,8 +267,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     whole = Window.partitionBy("key")
     own = F.when(F.col("state").isin(CHECK, WITNESS), F.col("phrase"))
     marks = (
-        found.withColumn("lead", F.first(F.struct("doc", "uid", "at")).over(place))
-        .withColumn("mixed", F.min(own).over(whole) != F.max(own).over(whole))
+        found.withColumn("mixed", F.min(own).over(whole) != F.max(own).over(whole))  # first, so that one exchange by key serves both
+        .withColumn("lead", F.first(F.struct("doc", "uid", "at")).over(place))
         .withColumn("repeat", (F.col("state") == COVERED) | ((F.col("state") == CHECK) & (F.col("lead") != F.struct("doc", "uid", "at"))))
         .where(F.col("repeat") | (F.col("state") == MIXED) | ((F.col("state") == CHECK) & F.col("mixed")))
         .select("doc", "uid", "at", "n", "repeat", F.when(F.col("state") == MIXED, F.col("phrase")).otherwise(F.col("key")).alias("trigger"))
