@@ -3,7 +3,7 @@
 These expressions read the dialect the run files are written in: tab
 separator, records ending in LF or CRLF, a field in double quotes may hold
 tabs, line breaks and doubled quotes. Line ends are normalised to LF first,
-so a CRLF inside a quoted field reads as LF. Parsing follows the lenient
+so a CRLF inside a quoted field reads as LF; a lone CR is kept. Parsing follows the lenient
 rules of Python's ``csv`` reader: an unterminated quoted field runs to the
 end of the text, text after a closing quote is kept, and a quote inside an
 unquoted field is an ordinary character. All matching uses possessive
@@ -30,8 +30,8 @@ LINE_END = r"\r\n|\r|\n"
 
 
 def normalise_newlines(text: Column) -> Column:
-    """CRLF and lone CR become LF."""
-    return F.regexp_replace(text, r"\r\n?", "\n")
+    """CRLF becomes LF; a lone CR is an ordinary character."""
+    return F.replace(text, F.lit("\r\n"), F.lit("\n"))
 
 
 def split_records(text: Column) -> Column:

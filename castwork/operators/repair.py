@@ -30,9 +30,10 @@ from ..schemas import SNAPSHOT_COLUMNS
 from .staging import without_header_rows
 
 TITLE = SNAPSHOT_COLUMNS.index("StreamerTitle")
-CLOSED = r'^"(?:[^"]|"")*"$'
-OPEN = r'^"(?:[^"]|"")*$'
-TAIL = r'^(?:[^"]|"")*"$'
+# Possessive, so that long titles take no stack.
+CLOSED = r'^"(?:[^"]++|"")*+"\z'
+OPEN = r'^"(?:[^"]++|"")*+\z'
+TAIL = r'^(?:[^"]++|"")*+"\z'
 LOGIN_IN_THUMBNAIL = r"live_user_([^/]+?)-\{width\}"
 
 
@@ -107,7 +108,7 @@ def repair_split_rows(snapshots: DataFrame) -> DataFrame:
     rows_fixed = single.select(*blanked(chosen), repair.alias("repair"))
 
     halves = tagged.where(F.col("_kind").isin("first", "second")).select(
-        "*", F.when(F.col("_kind") == "first", F.col("StreamerLoginName"))
+        "*", F.when(F.col("_kind") == "first", F.coalesce("StreamerLoginName", F.lit("")))
         .otherwise(F.regexp_extract(F.col(SNAPSHOT_COLUMNS[6]), LOGIN_IN_THUMBNAIL, 1)).alias("_login"))
     counts = halves.groupBy("_login").agg(
         F.count_if(F.col("_kind") == "first").alias("_nf"), F.count_if(F.col("_kind") == "second").alias("_ns"))

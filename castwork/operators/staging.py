@@ -7,6 +7,8 @@ rejected with its path and position instead of being stored shifted.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,42 +116,50 @@ def ensure_staging(spark: SparkSession, database: str, table: str, location: str
     """Create the staging database and its tables if absent; returns the
     qualified name of the row table. Tables are Parquet at fixed locations,
     so dropping them keeps the data. Alongside the rows live the rejects
-    and the manifest of loaded files."""
+    and the manifest of loaded files. Each row names its load, which counts once
+    the manifest names it too."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    cols = ", ".join(f"`{c}` STRING" for c in ["path", *SNAPSHOT_COLUMNS])
+    cols = ", ".join(f"`{c}` STRING" for c in ["path", *SNAPSHOT_COLUMNS, "load_id"])
     spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table} ({cols}) "
               f"USING parquet LOCATION '{location}/{table}'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table}_rejects "
-              f"(path STRING, record_no BIGINT, fields INT) USING parquet "
+              f"(path STRING, record_no BIGINT, fields INT, load_id STRING) USING parquet "
               f"LOCATION '{location}/{table}_rejects'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table}_files "
-              f"(path STRING, loaded BIGINT, rejected BIGINT, loaded_at TIMESTAMP_NTZ) "
+              f"(path STRING, loaded BIGINT, rejected BIGINT, loaded_at TIMESTAMP_NTZ, load_id STRING) "
               f"USING parquet LOCATION '{location}/{table}_files'")
     return f"{database}.{table}"
 
 
+def finished_loads(spark: SparkSession, name: str, part: str = "") -> DataFrame:
+    """Rows (or, with ``part="_rejects"``, rejects) of the loads that ran to their end."""
+    done = spark.table(f"{name}_files").select("load_id").distinct()
+    return spark.table(f"{name}{part}").join(done, "load_id", "left_semi").drop("load_id")
+
+
 def load_pending(spark: SparkSession, files: DataFrame, database: str, table: str,
                  location: str) -> DataFrame:
     """Load every run file not yet loaded into the staging table.
 
     Header lines are never stored; malformed records go to ``<table>_rejects``
     with their path; each loaded file is recorded in ``<table>_files`` so a
-    second load adds nothing. When nothing is pending the load is skipped.
-    Returns the staging table.
+    second load adds nothing. The manifest is written last: what a stopped load
+    left behind is never read, and the next load takes its files anew. When nothing
+    is pending the load is skipped. Returns the staged rows.
     """
     name = ensure_staging(spark, database, table, location)
     done = spark.table(f"{name}_files").select("path")
     pending = files.where(is_run_file(F.col("path"))).join(done, "path", "left_anti")
     if pending.isEmpty():
-        return spark.table(name)
+        return finished_loads(spark, name)
+    load_id = F.lit(uuid.uuid4().hex).alias("load_id")
     work = pending.select("path", "content")
     records = landing_records(work).persist()
     try:
-        staged_rows(records).write.insertInto(name)
-        record_rejects(records).write.insertInto(f"{name}_rejects")
+        staged_rows(records).select("*", load_id).write.insertInto(name)
+        record_rejects(records).select("*", load_id).write.insertInto(f"{name}_rejects")
         report = load_report(work).withColumn("loaded_at", F.localtimestamp())
-        report.select("path", "loaded", "rejected", "loaded_at").write.insertInto(f"{name}_files")
+        report.select("path", "loaded", "rejected", "loaded_at", load_id).write.insertInto(f"{name}_files")
     finally:
         records.unpersist()
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    return finished_loads(spark, name)

@@ -6,21 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.text import micros, parse_capture_time
-from ..operators.staging import without_header_rows
+from ..functions.text import micros, parse_capture_time, run_id
+from ..operators.runs import run_starts
+from ..schemas import SNAPSHOT_COLUMNS
+from ..session import work_dir
 from ..sources.tables import read_table
 
 
-def _captures(snapshots: DataFrame) -> DataFrame:
-    """Staging rows with a valid capture time, ids as text (NULL as ''),
-    viewers as an integer where the text is one."""
-    rows = without_header_rows(snapshots).withColumn("captured_at", parse_capture_time(F.col("Timestamp")))
-    return rows.where(F.col("captured_at").isNotNull()).select(
+def _timed(snapshots: DataFrame) -> DataFrame:
+    """Staging rows with a valid capture time, ids as text (NULL as ''), viewers
+    as an integer where the text is one. Stored header lines have no valid time."""
+    viewers = F.when(F.col("ViewerCount").rlike(r"^[0-9]{1,18}\z"), F.col("ViewerCount").cast("bigint"))
+    return snapshots.withColumn("captured_at", parse_capture_time(F.col("Timestamp"))).where(F.col("captured_at").isNotNull()).select(
         "captured_at", F.to_date("captured_at").alias("capture_date"),
         F.coalesce("StreamID", F.lit("")).alias("StreamID"),
         F.coalesce("StreamerUserID", F.lit("")).alias("StreamerUserID"),
-        F.coalesce("GameID", F.lit("")).alias("GameID"),
-        F.col("ViewerCount").try_cast("bigint").alias("viewers"))
+        F.coalesce("GameID", F.lit("")).alias("GameID"), "Maturity", viewers.alias("viewers"))
+
+
+def _captures(snapshots: DataFrame) -> DataFrame:
+    """Distinct captures whose columns are in place: a load that shifted or broke a
+    row leaves other text, or nothing, in its yes-or-no column."""
+    return _timed(snapshots).where(F.col("Maturity").isin("True", "False", "")).drop("Maturity").distinct()
 
 
 def broadcast_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +48,10 @@ def broadcast_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_daily_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per capture date and game: captures, distinct broadcasters, the sum
     and peak of viewer counts, and average concurrent viewers per run of that
-    date (viewer sum divided by the date's distinct capture times)."""
+    date (viewer sum divided by the date's runs; each page of a run has a capture
+    time of its own)."""
     c = _captures(read_table(spark, data_dir, "stream_snapshots"))
-    runs = c.groupBy("capture_date").agg(F.count_distinct("captured_at").alias("runs"))
+    runs = run_starts(c).groupBy(F.to_date("captured_at").alias("capture_date")).agg(F.count_distinct("run_start").alias("runs"))
     games = c.groupBy("capture_date", "GameID").agg(
         F.count(F.lit(1)).alias("captures"),
         F.count_distinct("StreamerUserID").alias("broadcasters"),
@@ -88,3 +96,37 @@ def game_viewer_hours(spark: SparkSession, data_dir: str, max_gap_minutes: int =
     agg = j.groupBy("capture_date", "GameID").agg(F.sum(weighted).alias("_vus"))
     return agg.select("capture_date", "GameID",
                       (F.coalesce(F.col("_vus"), F.lit(0)) / F.lit(3_600_000_000)).cast("double").alias("viewer_hours"))
+
+
+def broadcaster_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per broadcaster seen live: reach, first and last sighting, and profile.
+
+    Of a user's profile rows one is taken, so repeats multiply nothing."""
+    c = _timed(read_table(spark, data_dir, "stream_snapshots")).where(F.col("viewers").isNotNull())
+    c = c.select("StreamerUserID", "StreamID", "captured_at", "viewers").distinct()
+    seen = c.groupBy("StreamerUserID").agg(
+        F.count_distinct("StreamID").alias("broadcasts"), F.count(F.lit(1)).alias("captures"),
+        F.max("viewers").alias("peak_viewers"), F.avg("viewers").alias("mean_viewers"),
+        F.min("captured_at").alias("first_seen"), F.max("captured_at").alias("last_seen"))
+    profile = ["login", "display_name", "broadcaster_type", "created_at"]
+    users = read_table(spark, data_dir, "user_profiles").groupBy("id").agg(F.min(F.struct(*profile)).alias("p"))
+    return seen.join(users, seen.StreamerUserID == users.id, "left").select(*seen.columns, F.col("id").isNotNull().alias("has_profile"), *(f"p.{c}" for c in profile))
+
+
+def split_runs(spark: SparkSession, snapshots: DataFrame, path: str, pause_seconds: int = 10) -> DataFrame:
+    """Write staging rows under ``path``: those of a run below ``runs/run_id=...``, rows without a
+    valid capture time below ``no_run``. Returns the rows of runs with their run id."""
+    rows = snapshots.select(*SNAPSHOT_COLUMNS, parse_capture_time(F.col("Timestamp")).alias("captured_at"))
+    timed = rows.where(F.col("captured_at").isNotNull())
+    named = timed.join(run_starts(timed, pause_seconds), "captured_at").withColumn("run_id", run_id(F.col("run_start"))).drop("run_start")
+    named.hint("rebalance", "run_id").write.partitionBy("run_id").parquet(f"{path}/runs")
+    rows.where(F.col("captured_at").isNull()).drop("captured_at").write.parquet(f"{path}/no_run")
+    return spark.read.schema(named.schema).parquet(f"{path}/runs")
+
+
+def staging_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polls that the staging table holds: their time span, rows and broadcasts."""
+    rows = split_runs(spark, read_table(spark, data_dir, "stream_snapshots"), work_dir(spark, "staging-runs"))
+    return rows.groupBy("run_id").agg(
+        F.min("captured_at").alias("first_capture"), F.max("captured_at").alias("last_capture"),
+        F.count(F.lit(1)).alias("rows"), F.count_distinct(F.coalesce("StreamID", F.lit(""))).alias("broadcasts"))

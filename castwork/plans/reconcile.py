@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ..functions.text import form_encode
 from ..operators import reconcile as R
+from ..operators.staging import landing_records
 from ..schemas import USER_SCHEMA
 from ..session import work_dir
+from ..sources.landing import is_run_file
 from ..sources.tables import read_or_empty, read_table, table_path
 
 DEFAULT_LOOKUP_BASE = "https://api.example.invalid/users?id="
@@ -66,3 +68,24 @@ def lookup_request_urls(spark: SparkSession, data_dir: str, base: str = DEFAULT_
     missing = find_missing_broadcasters(spark, data_dir)
     return missing.select("StreamerUserID",
                           F.concat(F.lit(base), form_encode(F.col("StreamerUserID"))).alias("url"))
+
+
+def file_coverage(files: DataFrame, users: DataFrame, rejects_path: str, file_keys=(2,), user_keys=(0,)) -> DataFrame:
+    """Per run file: distinct keys, those without a profile, and records too short for a key.
+
+    Keys are chosen by 0-based position on each side. Short records are written to
+    ``rejects_path`` with their file and place in it."""
+    runs = files.where(is_run_file(F.col("path")))
+    names = [f"k{i}" for i in range(len(file_keys))]
+    records = landing_records(runs).withColumn("short", F.size("fields") <= max(file_keys))
+    records.where("short").select("path", "record_no", "fields").write.parquet(rejects_path)
+    keys = records.where("NOT short").select("path", *(F.get("fields", F.lit(p)).alias(n) for p, n in zip(file_keys, names))).distinct()
+    known = R.select_by_position(users, user_keys).toDF(*names).distinct().withColumn("known", F.lit(True))
+    found = keys.join(known, names, "left").groupBy("path").agg(F.count(F.lit(1)).alias("keys"), F.count_if(F.col("known").isNull()).alias("missing_keys"))
+    short = records.groupBy("path").agg(F.count_if("short").alias("short_records"))
+    return runs.select("path").join(found, "path", "left").join(short, "path", "left").na.fill(0, ["keys", "missing_keys", "short_records"])
+
+
+def run_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many broadcasters each waiting run file holds and how many lack a profile."""
+    return file_coverage(read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "user_profiles"), work_dir(spark, "short-records"))

@@ -1,11 +1,11 @@
 -- Viewer-hours per capture date and game: viewers times the time to the broadcast's next capture, at most one hour.
 WITH c AS (
-  SELECT try_strptime(Timestamp, '%Y-%m-%d %H:%M:%S') AS captured_at,
+  SELECT DISTINCT try_strptime(Timestamp, '%Y-%m-%d %H:%M:%S') AS captured_at,
     coalesce(StreamID, '') AS StreamID, coalesce(GameID, '') AS GameID,
-    try_cast(ViewerCount AS BIGINT) AS viewers
+    CASE WHEN regexp_full_match(ViewerCount, '[0-9]{1,18}') THEN CAST(ViewerCount AS BIGINT) END AS viewers
   FROM stream_snapshots
   WHERE regexp_full_match(Timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
-    AND NOT coalesce(Timestamp = 'Timestamp' AND StreamID = 'StreamID', false)),
+    AND Maturity IN ('True', 'False', '')),
 v AS (SELECT * FROM c WHERE captured_at IS NOT NULL),
 t AS (SELECT DISTINCT StreamID, captured_at FROM v),
 n AS (SELECT StreamID, captured_at,

@@ -13,7 +13,7 @@ from ..sources.landing import inventory
 from ..sources.tables import read_table
 from ..sources.tsv import read_tsv, write_tsv
 
-STAGING_DATABASE = "f_staging"
+STAGING_DATABASE = "broadcast_staging"
 STAGING_TABLE = "stream_stg"
 
 
@@ -74,13 +74,13 @@ def daily_snapshot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_staging_parquet(spark: SparkSession, snapshots: DataFrame, path: str) -> DataFrame:
-    """Rewrite staging rows as Parquet partitioned by capture date. Dynamic
-    partition overwrite replaces the dates written, so a rerun replaces
-    rather than duplicates."""
+    """Rewrite staging rows as Parquet partitioned by capture date. A rerun
+    replaces the whole table. Rows are rebalanced by date, so a large date is
+    split over several tasks and files."""
     clean = G.clean_snapshots(snapshots)
-    (clean.repartition("capture_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("capture_date").parquet(path))
-    return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS, F.col("capture_date").cast("date"))
+    (clean.hint("rebalance", "capture_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("capture_date").parquet(path))
+    return spark.read.schema(clean.schema).parquet(path)
 
 
 def staging_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,16 +52,20 @@ def write_tsv(df: DataFrame, path: str, header: bool = True, mode: str = "errori
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType, header: bool = True,
-             missing_ok: bool = False, partitioned: bool = False) -> DataFrame:
+             missing_ok: bool = False, partitioned: bool = False, line_sep: str | None = "\n") -> DataFrame:
     """Read dialect files as text columns, empty fields as ''.
 
     ``header`` says whether each file starts with a header line; a
     headerless file read with ``header=False`` keeps its first row. With
     ``missing_ok`` a path that does not exist reads as empty and nothing is
     created. With ``partitioned`` the folder holds ``name=value`` partition
-    folders whose columns must be in ``schema``.
+    folders whose columns must be in ``schema``. Files written by this library
+    end records with LF, which is the default; left to guess (``line_sep=None``),
+    Spark takes the first line break it meets, even one inside a title.
     """
     opts = dict(TSV_READ, header=str(header).lower(), pathGlobFilter="*.tsv")
+    if line_sep:
+        opts["lineSep"] = line_sep
     if not partitioned:
         opts["recursiveFileLookup"] = "true"
     if missing_ok:

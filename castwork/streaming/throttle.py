@@ -1,10 +1,11 @@
 """Rate limits applied to a request log as it streams in.
 
-Requests are taken per client in arrival order (``logged_at``, then
-``request_id``). Bucket state per client lives in Spark's state store
-(``applyInPandasWithState``), so it survives batches and restarts. The
-state also remembers the last request taken, so a log line repeated in a
-later batch is recognised as already taken.
+Requests of a batch are taken per client in arrival order (``logged_at``, then
+``request_id``). One that reaches the stream after later ones were taken is served
+after them; none is dropped. Bucket state per client lives in Spark's state store
+(``applyInPandasWithState``), so it survives batches and restarts. Repeated log
+lines are recognised by their ``request_id``, whose state has no time limit, as a
+line may be repeated at any time: use the RocksDB state store for long logs.
 """
 
 from __future__ import annotations
@@ -22,17 +23,15 @@ NONE = np.iinfo(np.int64).min // 4
 
 
 def _prepared(requests: DataFrame, interval_us: int) -> DataFrame:
-    return requests.select(
+    return requests.dropDuplicates(["request_id"]).select(
         "request_id", "client_id", "requested_at",
         micros(F.col("requested_at")).alias("a"), micros(F.col("logged_at")).alias("l"),
         (F.col("cost").cast("bigint") * F.lit(interval_us)).alias("c"))
 
 
-def _new_rows(pdf: pd.DataFrame, last_l: int, last_id: int) -> pd.DataFrame:
-    """Rows in arrival order, repeats and rows already taken dropped."""
-    pdf = pdf.drop_duplicates("request_id").sort_values(["l", "request_id"], kind="stable")
-    after = (pdf["l"] > last_l) | ((pdf["l"] == last_l) & (pdf["request_id"] > last_id))
-    return pdf[after]
+def _in_order(pdfs) -> pd.DataFrame:
+    """A client's rows of one batch in arrival order."""
+    return pd.concat(list(pdfs), ignore_index=True).sort_values(["l", "request_id"], kind="stable")
 
 
 def release_state_fn(cap: int):
@@ -40,11 +39,10 @@ def release_state_fn(cap: int):
     total cost so far, running max of ``a_j - C_{j-1}``, last release."""
     def fn(key, pdfs, state):
         if state.exists:
-            c_tot, m_tot, s_last, last_l, last_id = state.get
+            c_tot, m_tot, s_last = state.get
         else:
-            c_tot, m_tot, s_last, last_l, last_id = 0, NONE, NONE, NONE, NONE
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        pdf = _new_rows(pdf, last_l, last_id)
+            c_tot, m_tot, s_last = 0, NONE, NONE
+        pdf = _in_order(pdfs)
         if len(pdf) == 0:
             return
         a = pdf["a"].to_numpy(np.int64)
@@ -56,8 +54,7 @@ def release_state_fn(cap: int):
         prev_tat = np.concatenate([[c_tot + m_tot if m_tot != NONE else NONE], tat[:-1]])
         u = np.where(prev_tat == NONE, a, np.maximum(a, prev_tat - (cap - c)))
         s = np.maximum(s_last, np.maximum.accumulate(u))
-        state.update((int(cl[-1]), int(m[-1]), int(s[-1]), int(pdf["l"].iloc[-1]),
-                      int(pdf["request_id"].iloc[-1])))
+        state.update((int(cl[-1]), int(m[-1]), int(s[-1])))
         yield pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "client_id": key[0],
                             "requested_at": pdf["requested_at"].to_numpy(), "released_us": s})
     return fn
@@ -68,11 +65,10 @@ def admission_state_fn(cap: int):
     latest request time taken. Late rows gain no refill."""
     def fn(key, pdfs, state):
         if state.exists:
-            credit, last_a, last_l, last_id = state.get
+            credit, last_a = state.get
         else:
-            credit, last_a, last_l, last_id = cap, NONE, NONE, NONE
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        pdf = _new_rows(pdf, last_l, last_id)
+            credit, last_a = cap, NONE
+        pdf = _in_order(pdfs)
         if len(pdf) == 0:
             return
         a = pdf["a"].to_numpy(np.int64)
@@ -90,7 +86,7 @@ def admission_state_fn(cap: int):
                 out[i] = True
             else:
                 out[i] = False
-        state.update((int(credit), int(last_a), int(pdf["l"].iloc[-1]), int(pdf["request_id"].iloc[-1])))
+        state.update((int(credit), int(last_a)))
         yield pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "client_id": key[0],
                             "requested_at": pdf["requested_at"].to_numpy(), "admitted": out})
     return fn
@@ -102,7 +98,7 @@ def release_times_stream(requests: DataFrame, interval_us: int, burst: int) -> D
     out = _prepared(requests, interval_us).groupBy("client_id").applyInPandasWithState(
         release_state_fn(cap),
         "request_id long, client_id string, requested_at timestamp_ntz, released_us long",
-        "c_tot long, m_tot long, s_last long, last_l long, last_id long",
+        "c_tot long, m_tot long, s_last long",
         "append", GroupStateTimeout.NoTimeout)
     return out.withColumn("released_at", from_micros(F.col("released_us")))
 
@@ -113,5 +109,5 @@ def admissions_stream(requests: DataFrame, interval_us: int, burst: int) -> Data
     return _prepared(requests, interval_us).groupBy("client_id").applyInPandasWithState(
         admission_state_fn(cap),
         "request_id long, client_id string, requested_at timestamp_ntz, admitted boolean",
-        "credit long, last_a long, last_l long, last_id long",
+        "credit long, last_a long",
         "append", GroupStateTimeout.NoTimeout)

@@ -44,3 +44,13 @@ def test_staging_rows_all_accounted_for(spark, sf01):
     kinds = collections.Counter(r.repair for r in fixed.select("repair").collect())
     headers = snaps.where(F.col("Timestamp") == "Timestamp").where(F.col("StreamID") == "StreamID").count()
     assert sum(kinds.values()) + kinds["joined"] == snaps.count() - headers
+
+
+def test_long_titles_and_missing_logins_are_kept(spark):
+    # Made-up rows: a 100,000-character quoted title, and a first half without a login.
+    blank = dict.fromkeys(SNAPSHOT_COLUMNS)
+    rows = [blank | {"Timestamp": "2026-03-02 10:00:00", "StreamerTitle": '"' + 'a""b' * 25000 + '"', "GameID": "g"},
+            blank | {"Timestamp": "2026-03-02 10:00:00", "StreamerTitle": '"open'}]
+    df = spark.createDataFrame([tuple(r.values()) for r in rows], ", ".join(f"`{c}` string" for c in SNAPSHOT_COLUMNS))
+    got = {r.repair: r for r in repair_split_rows(df).collect()}
+    assert set(got) == {"unquoted", "unpaired"} and got["unquoted"].StreamerTitle == 'a"b' * 25000

@@ -18,8 +18,9 @@ EDGE_VALUES = [
 
 
 def python_records(text):
-    text = text.replace("\r\n", "\n").replace("\r", "\n")
-    return list(csv.reader(io.StringIO(text, newline=""), delimiter="\t"))
+    # Python's reader ends a record at a lone CR; here it is part of the text.
+    text = text.replace("\r\n", "\n").replace("\r", "\0")
+    return [[v.replace("\0", "\r") for v in r] for r in csv.reader(io.StringIO(text, newline=""), delimiter="\t")]
 
 
 def tokenise(spark, texts):
@@ -65,7 +66,7 @@ def test_files_written_by_python_csv_read_back_exactly(spark, tmp):
         w = csv.writer(f, delimiter="\t")
         w.writerow(["id", "v"])
         w.writerows(rows)
-    back = read_tsv(spark, os.path.join(tmp, "in"), text_schema(["id", "v"]), header=True)
+    back = read_tsv(spark, os.path.join(tmp, "in"), text_schema(["id", "v"]), header=True, line_sep=None)
     exp = sorted((r[0], r[1].replace("\r\n", "\n")) for r in rows)
     assert sorted(tuple(r) for r in back.collect()) == exp
 
@@ -97,3 +98,10 @@ def test_raw_lines_split_like_a_text_table(spark):
     df = spark.createDataFrame([("a\r\nb\rc\nd\n",), ("",), ("x",), ("\n",)], "c string")
     got = [list(r[0]) for r in df.select(T.split_lines(F.col("c"))).collect()]
     assert got == [["a", "b", "c", "d"], [], ["x"], [""]]
+
+
+def test_headerless_text_keeps_every_line_break(spark, tmp):
+    rows = [(str(i), v) for i, v in enumerate(["first\r\nbreak", "cr\ronly", "lf\nonly", "plain", "ends\r"])]
+    write_tsv(spark.createDataFrame(rows, "id string, v string").coalesce(1), os.path.join(tmp, "b"), header=False)
+    back = read_tsv(spark, os.path.join(tmp, "b"), text_schema(["id", "v"]), header=False)
+    assert sorted(map(tuple, back.collect())) == rows
