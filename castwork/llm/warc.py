@@ -9,7 +9,9 @@ others are ``continuation`` records that name it.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,7 @@ END = "\r\n"
 SEGMENT_CHARS = 1 << 18
 CHUNK_CHARS = 1 << 14
 ARCHIVE_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 URN = "urn:page:"
 
 
@@ -74,10 +77,10 @@ def records(page: int, url: str, html: str, sha1: str, refers_to: int | None, se
 def _write(segment: int):
     def run(batches):
         written = 0
-        for batch in by_bytes(batches, "html", 4 << 20):
+        for batch in by_bytes(batches, "html", BATCH_BYTES):
             lines, archive = [], []
-            for row in zip(*(batch.column(c).to_pylist() for c in ("page", "url", "html", "sha1", "refers_to"))):
-                for text in records(*row, segment):
+            for page, url, html, sha1, first in zip(*(batch.column(c).to_pylist() for c in ("page", "url", "html", "sha1", "first"))):
+                for text in records(page, url, html, base64.b32encode(bytes.fromhex(sha1)).decode(), first, segment):
                     archive.append(written // ARCHIVE_BYTES)
                     lines.append(text)
                     written += len(text)
@@ -90,68 +93,98 @@ def write_archives(pages: DataFrame, path: str, least: int = 0, segment: int = S
     """Write one response or revisit record for each row of ``pages`` under ``path``.
 
     Of equal payloads of ``least`` bytes or more, the smallest id is the response. A null
-    payload is empty. Ids must be there and differ. Archives are closed at about
-    16 MB, so that reading one back needs little memory.
+    payload is empty. Ids must be there and differ. Archives are gzip files of about
+    16 MB of text, so that reading one back needs little memory.
     """
     html = F.coalesce(F.col(html_col), F.lit(""))
-    rows = pages.select(F.col(id_col).cast("long").alias("page"), F.col(url_col).alias("url"), html.alias("html"))
-    keys = stored(rows.select("page", F.sha1(F.col("html").cast("binary")).alias("hex"), F.octet_length("html").alias("size")), "payloads")
-    first = keys.where(F.col("size") >= least).groupBy("hex").agg(F.min("page").alias("first"), F.count("*").alias("n")).where("n > 1").select("hex", "first")
-    sha1 = F.udf(lambda x: base64.b32encode(bytes.fromhex(x)).decode(), "string", useArrow=True)
+    rows = pages.select(F.col(id_col).cast("long").alias("page"), F.col(url_col).alias("url"), html.alias("html"), F.sha1(html.cast("binary")).alias("sha1"))
+    keys = stored(rows.where(F.octet_length("html") >= least).select("page", "sha1"), "payloads")
+    first = keys.groupBy("sha1").agg(F.min("page").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # found on the digests alone, so that texts are never dealt out by a digest that many pages share
+    repeats = stored(keys.join(first, "sha1").where("page != first").select("page", "first"), "revisits")
     (
-        rows.withColumn("hex", F.sha1(F.col("html").cast("binary"))).join(first, "hex", "left")
-        .select("page", "url", "html", sha1("hex").alias("sha1"), F.when((F.col("first") != F.col("page")) & (F.octet_length("html") >= least), F.col("first")).alias("refers_to"))
+        rows.join(repeats, "page", "left")
         .mapInArrow(_write(segment), "value string, archive long")
-        .write.partitionBy("archive").option("lineSep", END + END).text(path)
+        .write.partitionBy("archive").option("lineSep", END + END).option("compression", "gzip").text(path)
     )
 
 
-def parse(data: bytes):
+def parse(archive: io.BufferedIOBase):
     """The (headers, block) of each record, found by length and never by content."""
-    at = 0
-    while at < len(data):
-        head = data.index(b"\r\n\r\n", at)
-        version, *lines = data[at:head].decode().split(END)
-        if not version.startswith("WARC/"):
-            raise ValueError(f"no record at byte {at}")
-        headers = {k.lower(): v for k, v in (line.split(": ", 1) for line in lines)}
-        end = head + 4 + int(headers["content-length"])
-        if data[end:end + 4] != b"\r\n\r\n":
-            raise ValueError(f"the record at byte {at} ends early")
-        yield headers, data[head + 4:end]
-        at = end + 4
+    while version := archive.readline():
+        if not version.startswith(b"WARC/"):
+            raise ValueError("an archive holds something else than records")
+        lines = iter(archive.readline, b"\r\n")
+        headers = {k.lower(): v for k, v in (line.decode().removesuffix(END).split(": ", 1) for line in lines)}
+        size = int(headers["content-length"])
+        block = archive.read(size)
+        if len(block) != size or archive.read(4) != b"\r\n\r\n":
+            raise ValueError(f"record {headers['warc-record-id']} ends early")
+        yield headers, block
+
+
+def opened(data: bytes) -> io.BufferedIOBase:
+    """An archive's bytes as a stream, unzipped piece by piece where it is a gzip file."""
+    plain = io.BytesIO(data)
+    return gzip.GzipFile(fileobj=plain) if data.startswith(b"\x1f\x8b") else plain
+
+
+SEGMENTS = {"origin": "string", "type": "string", "digest": "string", "refers_to": "string", "segment": "int", "total": "long", "block": "binary"}
+PAYLOADS = {"record_id": "string", "record_type": "string", "refers_to": "string", "payload_bytes": "long", "payload_digest": "string", "payload": "binary"}
+ARROW = {"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+
+
+def ddl(columns: dict[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+
+def _batches(rows, columns: dict[str, str]):
+    """Rows as Arrow batches with about BATCH_BYTES in the last column."""
+    def packed():
+        return pa.record_batch([pa.array(c, ARROW[kind]) for c, kind in zip(zip(*held), columns.values())], names=list(columns))
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[-1] or b"")
+        if size >= BATCH_BYTES or len(held) == 10_000:
+            yield packed()
+            held, size = [], 0
+    if held:
+        yield packed()
+
+
+def payload(origin: str, kind: str, said: str, refers_to: str | None, block: bytes) -> tuple:
+    """What a whole record says of its page, as in PAYLOADS."""
+    head, _, body = block.partition(b"\r\n\r\n")
+    fields = {k.lower(): v for k, v in (x.split(": ", 1) for x in head.decode().split(END)[1:])}
+    if kind == "revisit":
+        return origin, kind, refers_to, int(fields["content-length"]), said, None
+    found = dechunked(body) if fields.get("transfer-encoding") == "chunked" else body
+    if digest(found) != said:
+        raise ValueError(f"the payload of {origin} does not match its digest")
+    return origin, kind, refers_to, len(found), said, found
+
+
+def _scan(batches):
+    for batch in batches:
+        for data in batch.column("content"):
+            for h, block in parse(opened(data.as_py())):
+                yield h, (h.get("warc-segment-origin-id", h["warc-record-id"]), h["warc-type"], h.get("warc-payload-digest", "").removeprefix("sha1:"), h.get("warc-refers-to")), block
 
 
-RECORDS = "origin string, type string, segment int, total long, digest string, refers_to string, block binary"
+def _whole(batches):
+    return _batches((payload(*said, block) for h, said, block in _scan(batches) if "warc-segment-number" not in h), PAYLOADS)
 
 
-def _records(batches):
-    for batch in batches:
-        for data in batch.column("content"):
-            rows = [(h.get("warc-segment-origin-id", h["warc-record-id"]), h["warc-type"], int(h.get("warc-segment-number", 0)),
-                     int(h["warc-segment-total-length"]) if "warc-segment-total-length" in h else None,
-                     h.get("warc-payload-digest", "").removeprefix("sha1:"), h.get("warc-refers-to"), block) for h, block in parse(data.as_py())]
-            kinds = (pa.string(), pa.string(), pa.int32(), pa.int64(), pa.string(), pa.string(), pa.binary())
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds],
-                                  names=["origin", "type", "segment", "total", "digest", "refers_to", "block"])
-
-
-def _payloads(batches):
-    for batch in by_bytes(batches, "block", 8 << 20):
-        out = []
-        for kind, said, block in zip(*(batch.column(c).to_pylist() for c in ("type", "digest", "block"))):
-            head, _, body = block.partition(b"\r\n\r\n")
-            fields = {k.lower(): v for k, v in (x.split(": ", 1) for x in head.decode().split(END)[1:])}
-            if kind == "revisit":
-                out.append((int(fields["content-length"]), said, None))
-                continue
-            payload = dechunked(body) if fields.get("transfer-encoding") == "chunked" else body
-            if digest(payload) != said:
-                raise ValueError("a payload does not match its digest")
-            out.append((len(payload), said, payload))
-        size, sha1, payload = zip(*out)
-        yield pa.record_batch([batch.column("origin"), batch.column("type"), batch.column("refers_to"), pa.array(size, pa.int64()), pa.array(sha1), pa.array(payload, pa.binary())],
-                              names=["record_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"])
+def _segments(batches):
+    def total(h):
+        return int(h["warc-segment-total-length"]) if "warc-segment-total-length" in h else None
+    return _batches(((*said, int(h["warc-segment-number"]), total(h), block) for h, said, block in _scan(batches) if "warc-segment-number" in h), SEGMENTS)
+
+
+def _joined(batches):
+    for batch in by_bytes(batches, "block", BATCH_BYTES):
+        yield from _batches((payload(*row) for row in zip(*(c.to_pylist() for c in batch.columns))), PAYLOADS)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -162,20 +195,18 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     segmented records are shuffled. A revisit has no payload of its own. Broken archives
     raise an error.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(path).select("content").mapInArrow(_records, RECORDS)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(path).select("content")
     parts = F.array_sort(F.collect_list(F.struct("segment", "type", "digest", "refers_to", "total", "block")))
     length = F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + F.octet_length(p["block"]))
-    last = F.element_at("parts", -1)
+    first, last = F.get("parts", F.lit(0)), F.element_at("parts", -1)
     joined = (
-        found.where("segment > 0").groupBy("origin").agg(parts.alias("parts"))
+        files.mapInArrow(_segments, ddl(SEGMENTS)).groupBy("origin").agg(parts.alias("parts"))
         .withColumn("whole", (last["segment"] == F.size("parts")) & (last["total"] == length))
-        .select("origin", F.get("parts", F.lit(0))["type"].alias("type"), F.get("parts", F.lit(0))["digest"].alias("digest"), F.get("parts", F.lit(0))["refers_to"].alias("refers_to"),
+        .select("origin", *(first[c].alias(c) for c in ("type", "digest", "refers_to")),
                 F.when(F.coalesce("whole", F.lit(False)), F.aggregate("parts", F.lit(b""), lambda b, p: F.concat(b, p["block"])))
                 .otherwise(F.raise_error(F.concat(F.lit("segments are missing from "), "origin"))).alias("block"))
     )
-    single = found.where("segment = 0").select("origin", "type", "digest", "refers_to", "block")
-    return single.unionByName(joined).mapInArrow(
-        _payloads, "record_id string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary")
+    return files.mapInArrow(_whole, ddl(PAYLOADS)).unionByName(joined.mapInArrow(_joined, ddl(PAYLOADS)))
 
 
 def page_of(urn: str):

@@ -1,5 +1,6 @@
 """Each operator against a brute-force version or an exact round trip, odd rows included."""
 
+import gzip
 import hashlib
 import os
 import random
@@ -224,3 +225,11 @@ def test_leaks_equal_a_scan_of_all_windows(spark, odd):
     b = spark.createDataFrame(list(items.items()), "item_id long, text string")
     assert {(r.doc, r.item) for r in decontaminate.find_leaks(a, b).collect()} == expected and len(expected) >= 20
     assert decontaminate.find_leaks(odd, b).count() == 0
+
+
+def test_archives_are_read_plain_or_zipped_and_broken_ones_refused():
+    plain = "".join(text + "\r\n\r\n" for text in warc.records(1, "u", "made-up page " * 50, warc.digest(b"made-up page " * 50), None, segment=300)).encode()
+    found = [list(warc.parse(warc.opened(data))) for data in (plain, gzip.compress(plain), gzip.compress(plain[:400]) + gzip.compress(plain[400:]))]
+    assert found[0] == found[1] == found[2] and len(found[0]) > 2
+    with pytest.raises(ValueError):
+        list(warc.parse(warc.opened(plain[:-10])))
