@@ -17,6 +17,9 @@ Three kinds of damage are recognised, each from the row alone:
 
 Output: the 14 columns plus ``repair`` (``intact``, ``unquoted``,
 ``shifted``, ``joined``, ``unpaired``).
+
+Where staging keeps each row's file and line number, ``rebuild_records`` needs no such
+guesses: it puts the lines of a record back together and reads them with quoting.
 """
 
 from __future__ import annotations
@@ -24,7 +27,9 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from ..functions import tsv as T
 from ..functions.text import CAPTURE_PATTERN
 from ..schemas import SNAPSHOT_COLUMNS
 from .staging import without_header_rows
@@ -124,3 +129,36 @@ def repair_split_rows(snapshots: DataFrame) -> DataFrame:
     joined = pair.select(*blanked(joined_cols), F.lit("joined").alias("repair"))
     unpaired = halves.where(~pairable).select(*blanked(_columns(halves)), F.lit("unpaired").alias("repair"))
     return rows_fixed.unionByName(joined).unionByName(unpaired)
+
+
+def rebuild_records(lines: DataFrame, file_col: str = "path", line_col: str = "line_no") -> DataFrame:
+    """The records of tab-split run files whose lines kept their place.
+
+    A line that starts with a capture time starts a record; lines up to the next
+    such line continue it. Each record's text is put together again and read with
+    quoting. Returns the record's file and first line, the 14 columns, and ``repair``:
+    ``intact``, ``reread`` (quotes or tabs in one line), ``joined`` (several lines),
+    ``cut`` (fields are missing at the end, because the load dropped them or the file
+    ends early; they are '') or ``unpaired`` (lines without a start). Lines stored twice
+    count once. A break inside a title reads as LF, whichever it was.
+
+    Only continuing lines, which are few, are put in order within their file.
+    """
+    cells = _columns(lines)
+    filled = F.greatest(*(F.when(c.isNotNull(), i).otherwise(0) for i, c in enumerate(cells, 1)))
+    text = F.concat_ws("\t", F.transform(F.slice(F.array(*cells), F.lit(1), filled), lambda c: F.coalesce(c, F.lit("\\N"))))
+    is_header = F.coalesce((cells[0] == "Timestamp") & (cells[1] == "StreamID"), F.lit(False))
+    placed = lines.dropDuplicates([file_col, line_col]).select(
+        F.col(file_col).alias("file"), F.col(line_col).alias("line"), text.alias("text"),
+        is_header.alias("header"), F.coalesce(is_header | cells[0].rlike(CAPTURE_PATTERN), F.lit(False)).alias("starts"))
+    run = F.col("line") - F.row_number().over(Window.partitionBy("file").orderBy("line"))
+    tails = placed.where(~F.col("starts")).withColumn("run", run).groupBy("file", "run").agg(
+        (F.min("line") - 1).alias("line"), F.array_sort(F.collect_list(F.struct("line", "text"))).alias("tail"))
+    tails = tails.select("file", "line", F.concat_ws("\n", F.col("tail.text")).alias("tail"))
+    fields = placed.where("starts AND NOT header").join(tails, ["file", "line"], "full").withColumn(
+        "fields", T.split_fields(F.concat_ws("\n", "text", "tail")))
+    repair = F.when(F.col("text").isNull(), "unpaired").when(F.size("fields") < len(SNAPSHOT_COLUMNS), "cut") \
+        .when(F.col("tail").isNotNull(), "joined").when(F.array_join("fields", "\t") != F.col("text"), "reread").otherwise("intact")
+    return fields.select(
+        F.col("file").alias(file_col), (F.col("line") + F.when(F.col("text").isNull(), 1).otherwise(0)).alias(line_col),
+        *(F.coalesce(F.get("fields", F.lit(i)), F.lit("")).alias(c) for i, c in enumerate(SNAPSHOT_COLUMNS)), repair.alias("repair"))

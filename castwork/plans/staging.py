@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import staging as G
-from ..operators.repair import repair_split_rows
+from ..operators.repair import rebuild_records, repair_split_rows
 from ..schemas import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, USER_COLUMNS, USER_SCHEMA
 from ..session import work_dir
 from ..sources.landing import inventory
@@ -111,3 +111,8 @@ def split_row_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rows rebuilt into their original records where a tab-split
     load shifted or broke them; see ``castwork.operators.repair``."""
     return repair_split_rows(read_table(spark, data_dir, "stream_snapshots"))
+
+
+def staged_lines_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original records of staging rows that kept their file and line number."""
+    return rebuild_records(read_table(spark, data_dir, "staged_lines"))

@@ -3,7 +3,7 @@ import collections
 from pyspark.sql import functions as F
 
 from castwork.operators import staging as G
-from castwork.operators.repair import repair_split_rows
+from castwork.operators.repair import rebuild_records, repair_split_rows
 from castwork.schemas import SNAPSHOT_COLUMNS
 
 from .test_staging import landing, record, run_file
@@ -54,3 +54,32 @@ def test_long_titles_and_missing_logins_are_kept(spark):
     df = spark.createDataFrame([tuple(r.values()) for r in rows], ", ".join(f"`{c}` string" for c in SNAPSHOT_COLUMNS))
     got = {r.repair: r for r in repair_split_rows(df).collect()}
     assert set(got) == {"unquoted", "unpaired"} and got["unquoted"].StreamerTitle == 'a"b' * 25000
+
+
+def test_lines_with_their_place_give_back_every_record(spark):
+    # Titles made up for the test. All records share a login, which placed lines don't need.
+    titles = ["plain", 'say "hi"', "a\tb", "one\ntwo", "one\n\nthree\tx", '"q"\n"r"', "a" * 50000 + '"\n' + "b" * 50000, "last"]
+    recs = [record(i, title) for i, title in enumerate(titles)]
+    lines = []
+    for name in ("landing/stream_a.tsv", "landing/stream_b.tsv"):
+        for no, line in enumerate(run_file(recs, crlf=False).removesuffix("\n").split("\n"), 1):
+            cells = [None if c == "\\N" else c for c in line.split("\t")][:14]
+            lines.append((name, no, *cells, *[None] * (14 - len(cells))))
+    lines += [lines[3], ("landing/stream_c.tsv", 5, "lost half", *[None] * 13)]
+    df = spark.createDataFrame(lines, "path string, line_no long, " + ", ".join(f"`{c}` string" for c in SNAPSHOT_COLUMNS))
+    out = rebuild_records(df.repartition(5)).collect()
+    for name in ("landing/stream_a.tsv", "landing/stream_b.tsv"):
+        got = sorted((r for r in out if r.path == name), key=lambda r: r.line_no)
+        assert [r.StreamerTitle for r in got] == titles
+        assert [r.repair for r in got] == ["intact", "reread", "cut", "joined", "joined", "joined", "joined", "intact"]
+        # The load dropped the field that a tab in the title pushed past the last column.
+        assert all([r[c] for c in SNAPSHOT_COLUMNS[:13]] == rec[:13] for r, rec in zip(got, recs))
+    assert [(r.line_no, r.Timestamp, r.repair) for r in out if r.path == "landing/stream_c.tsv"] == [(5, "lost half", "unpaired")]
+
+
+def test_every_staged_line_belongs_to_one_record(spark, sf01):
+    lines = spark.read.parquet(f"{sf01}/staged_lines.parquet")
+    out = rebuild_records(lines)
+    starts = lines.where(F.col("Timestamp").rlike("^[0-9]{4}-")).select("path", "line_no").distinct()
+    assert out.where("repair != 'unpaired'").count() == starts.count()
+    assert out.where("repair = 'unpaired'").count() == 0 and out.where("repair = 'joined'").count() > 0
