@@ -1,7 +1,9 @@
 """Decoding of landed API responses.
 
-Bodies are decoded with explicit schemas in PERMISSIVE mode: invalid JSON
-fills the corrupt-record column instead of failing the job. The ``data``
+Bodies are decoded with explicit schemas in PERMISSIVE mode, and a body that
+is not valid JSON fills the corrupt-record column instead of failing the job.
+Whether it is valid is judged apart from the schema: a valid body with other
+fields or types than expected counts as one without them. The ``data``
 array is decoded as raw JSON text per element, and each element is decoded
 on its own, so a record with a wrongly typed field is rejected alone while
 the rest of its page still flows.
@@ -23,9 +25,25 @@ def parse_json(text: Column, schema: StructType) -> Column:
     return F.from_json(text, schema, PERMISSIVE)
 
 
+def well_formed(text: Column) -> Column:
+    """True when the whole text is one valid JSON value.
+
+    The parser stops after the first value it meets, so the text is followed by
+    a mark inside one array: text left over hides the mark or makes the array invalid.
+    """
+    mark = F.xxhash64(text)
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.coalesce(F.try_variant_get(whole, "$[1]", "bigint") == mark, F.lit(False))
+
+
 def parse_envelope(body: Column) -> Column:
-    """A response body as ``struct<data: array<string>, pagination, _corrupt>``."""
-    return parse_json(body, PAGE_ENVELOPE)
+    """A response body as ``struct<data: array<string>, pagination, _corrupt>``.
+
+    ``_corrupt`` is set only when the body is not valid JSON. ``data`` is NULL
+    when it is no array, and so is all of a valid body that is no object."""
+    content = F.when(body.rlike(r"^\s*\{"), body).otherwise(F.lit("{}"))
+    return parse_json(content, PAGE_ENVELOPE).withField(
+        CORRUPT, F.when(~well_formed(body), F.coalesce(body, F.lit(""))))
 
 
 def parse_listing_record(record: Column) -> Column:

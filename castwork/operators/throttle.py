@@ -16,9 +16,9 @@ functions only.
 
 ``admissions``: a request is admitted when it finds enough tokens and is
 refused, taking nothing, otherwise. Refusals make the state path-dependent,
-so each key is walked in order; but a gap of at least ``burst*I`` refills the
-bucket completely, so the walk restarts exactly at such gaps and the pieces
-run in parallel.
+so each time bucket is first summed up as a map from the credit found by its
+first request to the credit left by its last. Chaining these small maps per key
+gives every bucket's start, and all buckets are then walked in parallel.
 
 A key holding a third of all rows must not land in one task. Both scans run
 in two levels: within ``(key, time bucket)`` windows in parallel, then over
@@ -33,6 +33,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from ..functions.text import from_micros, micros
@@ -117,33 +118,100 @@ def release_times(requests: DataFrame, key: str, ts: str, tiebreak: str,
               "_ul", "_sprev")
 
 
-def _segment_starts(d: DataFrame, gap_us: int) -> DataFrame:
-    """Mark requests that find a full bucket whatever came before: a key's
-    first timed request, and any request at least ``gap_us`` after the
-    previous one. ``_seg`` is the time of the latest such start at or
-    before each row."""
-    ordered, running, before = _windows()
-    d = d.withColumn("_prev_local", F.lag("_a").over(ordered)).persist(StorageLevel.MEMORY_AND_DISK)
-    s = d.groupBy("_g", "_b").agg(F.max("_a").alias("_amax"))
-    s = s.select("_g", "_b", F.max("_amax").over(before).alias("_prev_bucket"))
-    d = d.join(s, ["_g", "_b"])
-    prev = F.coalesce(F.col("_prev_local"), F.col("_prev_bucket"))
-    d = d.withColumn("_start", F.col("_a").isNotNull()
-                     & (prev.isNull() | (F.col("_a") - prev >= F.lit(gap_us))))
-    d = d.withColumn("_seg_local", F.max(F.when(F.col("_start"), F.col("_a"))).over(running)) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    s2 = d.groupBy("_g", "_b").agg(F.max(F.when(F.col("_start"), F.col("_a"))).alias("_smax"))
-    s2 = s2.select("_g", "_b", F.max("_smax").over(before).alias("_seg_prev"))
-    d = d.join(s2, ["_g", "_b"])
-    return d.withColumn("_seg", F.coalesce(F.col("_seg_local"), F.col("_seg_prev")))
+def _after(pieces: list[tuple], cap: int, gap: int, cost: int) -> list[tuple]:
+    """Credit after a wait of ``gap`` and one request, for every credit before.
+
+    A piece ``(low, fixed, value)`` holds from the starting credit ``low`` up to
+    the next piece: the credit is ``value`` where ``fixed``, else the starting
+    credit plus ``value``.
+    """
+    out: list[tuple] = []
+
+    def put(low, fixed, value):
+        if not out or out[-1][1:] != (fixed, value):
+            out.append((low, fixed, value))
+
+    def serve(low, high, fixed, value):
+        enough = low if fixed and value >= cost else high if fixed else cost - value
+        if enough > low:
+            put(low, fixed, value)
+        if enough < high:
+            put(max(low, enough), fixed, value - cost)
+
+    for i, (low, fixed, value) in enumerate(pieces):
+        high = pieces[i + 1][0] if i + 1 < len(pieces) else cap + 1
+        value += gap
+        if fixed:
+            serve(low, high, True, min(cap, value))
+            continue
+        full = max(low, cap - value)
+        if full > low:
+            serve(low, min(full, high), False, value)
+        if full < high:
+            serve(full, high, True, cap)
+    return out
+
+
+def _bucket_maps(cap: int):
+    """One row per key and time bucket: its first and last request, and the pieces that
+    turn the credit found by the first into the credit left by the last.
+
+    Rows come in order; ``_rn`` 1 starts a bucket. A pause of the refill time makes
+    the result the same for every start, so most buckets keep a single piece.
+    """
+    def run(batches):
+        import pyarrow.compute as pc
+
+        held = None
+        for batch in batches:
+            done = []
+            starts = iter(batch.select(["_g", "_b"]).filter(pc.equal(batch.column("_rn"), 1)).to_pylist())
+            for a, c, rn in zip(*(batch.column(n).to_pylist() for n in ("_a", "_c", "_rn"))):
+                if rn == 1:
+                    if held:
+                        done.append(held)
+                    held = next(starts) | {"_first": a, "_last": a, "_map": [(0, False, 0)]}
+                held["_map"] = _after(held["_map"], cap, a - held["_last"], c or 0)
+                held["_last"] = a
+            yield from packed(done, batch.schema)
+        if held:
+            yield from packed([held], batch.schema)
+
+    def packed(rows, schema):
+        import pyarrow as pa
+
+        piece = pa.struct([("low", pa.int64()), ("fixed", pa.bool_()), ("value", pa.int64())])
+        if rows:
+            yield pa.RecordBatch.from_pylist(
+                [r | {"_map": [dict(zip(("low", "fixed", "value"), p)) for p in r["_map"]]} for r in rows],
+                pa.schema([schema.field("_g"), schema.field("_b"), ("_first", pa.int64()), ("_last", pa.int64()),
+                           ("_map", pa.list_(piece))]))
+    return run
+
+
+def _chain(cap: int):
+    """The credit that each bucket's first request finds, from bucket to bucket of a key.
+    ``_pause`` is the time since the bucket before, NULL at a key's first."""
+    def run(batches):
+        import pyarrow as pa
+
+        credit = cap
+        for batch in batches:
+            found = []
+            for pause, pieces in zip(batch.column("_pause").to_pylist(), batch.column("_map").to_pylist()):
+                start = cap if pause is None else min(cap, credit + pause)
+                piece = next(p for p in reversed(pieces) if p["low"] <= start)
+                credit = piece["value"] + (0 if piece["fixed"] else start)
+                found.append(start)
+            yield batch.select(["_g", "_b"]).append_column("_start", pa.array(found, pa.int64()))
+    return run
 
 
 def _walk_buckets(cap: int):
-    """Sequential token-bucket walk over rows sorted by segment and time.
+    """Sequential token-bucket walk over rows in order, each time bucket from its known start.
 
-    State is carried from batch to batch, so memory stays at one Arrow
-    batch however long a segment is. A row without a time gets no decision
-    and leaves the bucket as it was.
+    State is carried from batch to batch, so memory stays at one Arrow batch
+    however full a bucket is. A row without a time gets no decision.
     """
     def walk(batches):
         import numpy as np
@@ -151,22 +219,19 @@ def _walk_buckets(cap: int):
         last = 0
         for pdf in batches:
             known = pdf["_a"].notna().to_numpy()
-            a = pdf["_a"].fillna(0).to_numpy(dtype="int64")
-            c = pdf["_c"].fillna(0).to_numpy(dtype="int64")
-            start = pdf["_start"].fillna(True).to_numpy(dtype=bool)
+            a, c, start, rn = (pdf[n].fillna(0).to_numpy(dtype="int64") for n in ("_a", "_c", "_start", "_rn"))
             out = np.empty(len(pdf), dtype=object)
             for i in range(len(pdf)):
                 if not known[i]:
                     out[i] = None
                     continue
-                ai = int(a[i])
-                credit = cap if start[i] else min(cap, credit + max(0, ai - last))
+                ai, ci = int(a[i]), int(c[i])
+                credit = int(start[i]) if rn[i] == 1 else min(cap, credit + ai - last)
                 last = ai
-                ci = int(c[i])
                 out[i] = ci <= credit
                 if out[i]:
                     credit -= ci
-            yield pdf.drop(columns=["_a", "_c", "_start"]).assign(admitted=out)
+            yield pdf.drop(columns=["_a", "_c", "_start", "_rn"]).assign(admitted=out)
     return walk
 
 
@@ -179,10 +244,18 @@ def admissions(requests: DataFrame, key: str, ts: str, tiebreak: str,
     ship_package(requests.sparkSession, __name__)
     cap = burst * interval_us
     d = _prepare(requests, key, ts, tiebreak, cost, interval_us, bucket_us, distinct_by)
-    d = _segment_starts(d, cap)
+    place = d.select("_g", "_b").schema
+    maps = d.where(F.col("_a").isNotNull()).select("_g", "_b", "_a", "_c", "_rn").mapInArrow(
+        _bucket_maps(cap), _with(place, "_first long, _last long, _map array<struct<low: long, fixed: boolean, value: long>>"))
+    pause = F.col("_first") - F.lag("_last").over(Window.partitionBy("_g").orderBy("_b"))
+    starts = maps.select("_g", "_b", "_map", pause.alias("_pause")).mapInArrow(_chain(cap), _with(place, "_start long"))
+    # The window after the join keeps each bucket whole and in order, whichever way the join runs.
     keep = list(requests.columns)
-    d = d.select(*keep, "_g", "_a", "_b", "_rn", "_c", "_start", "_seg")
-    # Segments are independent, so they spread over tasks even for a hot key.
-    d = d.repartition("_g", "_seg").sortWithinPartitions("_g", "_seg", "_b", "_rn")
+    d = d.join(starts, ["_g", "_b"], "left").withColumn(
+        "_rn", F.row_number().over(Window.partitionBy("_g", "_b").orderBy("_a", tiebreak)))
     schema = requests.select(*keep).schema.add("admitted", "boolean")
-    return d.drop("_g", "_seg", "_b", "_rn").mapInPandas(_walk_buckets(cap), schema)
+    return d.select(*keep, "_a", "_c", "_start", "_rn").mapInPandas(_walk_buckets(cap), schema)
+
+
+def _with(schema: StructType, more: str) -> StructType:
+    return StructType(schema.fields + StructType.fromDDL(more).fields)

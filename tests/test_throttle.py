@@ -134,3 +134,34 @@ def test_hot_client_is_spread_over_tasks(spark):
     assert rel == model_release(rows, 100_000, 30)
     adm = run_admit(spark, rows, 100_000, 30, 60_000_000)
     assert adm == model_admit(rows, 100_000, 30)
+
+
+def test_client_that_never_pauses_is_spread_over_tasks(spark):
+    # 25 requests a second against 10 tokens a second: the bucket never fills again.
+    rows = [(i, "hot", i * 40_000 + i % 7, 1 + i % 3 // 2) for i in range(5000)] + [(9000 + i, None, i * 900_000, 4) for i in range(9)]
+    df = T.admissions(frame(spark, rows), "k", "t", "id", cost="cost", interval_us=100_000, burst=30, bucket_us=5_000_000)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = df.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert {r.id: r.admitted for r in got} == model_admit(rows, 100_000, 30)
+    assert len({r.task for r in got if r.k == "hot"}) > 3
+
+
+def test_bucket_map_equals_a_walk_from_every_start():
+    import random
+
+    rng = random.Random(1)
+    for _ in range(200):
+        cap, steps = 30, [(rng.randint(0, 9), rng.randint(0, 12)) for _ in range(rng.randint(1, 12))]
+        pieces = [(0, False, 0)]
+        for gap, cost in steps:
+            pieces = T._after(pieces, cap, gap, cost)
+        for start in range(cap + 1):
+            credit = start
+            for gap, cost in steps:
+                credit = min(cap, credit + gap)
+                credit -= cost if cost <= credit else 0
+            low, fixed, value = max(p for p in pieces if p[0] <= start)
+            assert credit == (value if fixed else start + value)
