@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import doc_key, stored
+from .tables import doc_key, real_id, stored
 
 SHINGLE = 5
 #: Texts at similarity 0.8 differ in 10 of 64 bits on average, in over 20 once in thousands.
@@ -92,5 +92,5 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, id_co
     return (
         cut.select("doc", "start", "n", "window_key").join(shared.select("window_key", "text_key", "similarity"), "window_key")
         .join(known.select("item", "text_key"), "text_key")
-        .groupBy("doc", "item").agg(best.alias("b")).select("doc", "item", "b.*")
+        .groupBy("doc", "item").agg(best.alias("b")).select(real_id("doc"), "item", "b.*")
     )

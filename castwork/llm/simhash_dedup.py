@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .graph import components
-from .tables import by_bytes, doc_key, stored
+from .tables import by_bytes, doc_key, real_id, stored
 
 GOLAY_LENGTH, GOLAY_RADIUS = 23, 3
 GOLAY_GENERATOR = 0b101011100011
@@ -103,7 +103,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     words between ASCII white space, in shingles of ``words`` words; a shorter text is
     one shingle, and null or blank texts have fingerprint zero. Equal fingerprints are
     compared once, so groups of copies cost no more than one text. Documents without
-    an id count as one with the least id.
+    an id count as one whose id, null, is the least.
     """
     if not 0 <= distance <= MAX_DISTANCE:
         raise ValueError(f"distance must be 0 to {MAX_DISTANCE}")
@@ -120,4 +120,4 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     joined = components(links)
     labels = classes.join(joined, classes.doc == joined.node, "left").select(
         "fingerprint", F.coalesce("component", "doc").alias("component"))
-    return prints.join(labels, "fingerprint").select("doc", "fingerprint", "component")
+    return prints.join(labels, "fingerprint").select(real_id("doc"), "fingerprint", real_id("component"))

@@ -29,6 +29,11 @@ def doc_key(id_col: str) -> Column:
     return F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
 
 
+def real_id(column: str) -> Column:
+    """An id as it was given, null where it was missing."""
+    return F.nullif(F.col(column), F.lit(NO_ID)).alias(column)
+
+
 def keep_share(id_col: str, rows: int, total: int) -> Column:
     """About ``rows`` of ``total`` rows, picked by a hash of the id so that reruns agree."""
     return F.pmod(F.xxhash64(F.lit("sample"), F.col(id_col)), F.lit(1 << 30)) < int(min(1.0, rows / max(total, 1)) * (1 << 30))

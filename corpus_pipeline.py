@@ -10,17 +10,22 @@ or a later failure never repeats earlier stages. The folder also holds the table
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castwork.llm import decontaminate, line_quality, mixing, simhash_dedup, suffix_dedup
-from castwork.llm.tables import doc_key, stored
+from castwork.llm.tables import stored
 from castwork.sources.tables import read_table
 
 #: Sources in code point order weigh 5, 2, 1, 5, ... in the finished mix.
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 
 
+def row_key() -> Column:
+    """Tells documents apart whose id is missing or repeats."""
+    return F.xxhash64("doc_id", "text")
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the line model finds good."""
     model = line_quality.learn(docs, read_table(spark, sf_dir, "labels"))
@@ -28,10 +33,16 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    found = simhash_dedup.near_duplicates(docs, words=3, distance=2)
-    first = found.where("doc = component").select("doc").distinct()
-    return docs.join(first, doc_key("doc_id") == F.col("doc"), "left_semi")
+    """Keep one document of each group of near-duplicates, that with the smallest id.
+
+    Documents without an id come last in their group. Of rows alike in id and text one stays."""
+    found = simhash_dedup.near_duplicates(docs.select(row_key().alias("row"), "text"), id_col="row", words=3, distance=2)
+    groups = found.groupBy("doc").agg(F.min("component").alias("component"), F.count("*").alias("times"))
+    ids = docs.select(row_key().alias("doc"), "doc_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "doc")
+    first = stored(groups.join(ids, "doc").groupBy("component").agg(F.min_by(F.struct("doc", "times"), order).alias("f")).select("f.*"), "first-of-groups")
+    once, often = (docs.join(part, row_key() == part["doc"], "left_semi") for part in (first.where("times = 1"), first.where("times > 1")))
+    return once.unionByName(often.dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +58,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontaminate.find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc").distinct()
-    return docs.join(stored(leaks, "leaks"), doc_key("doc_id") == F.col("doc"), "left_anti")
+    texts = docs.select(row_key().alias("row"), "text")
+    leaks = stored(decontaminate.find_leaks(texts, read_table(spark, sf_dir, "benchmark"), id_col="row").select("doc").distinct(), "leaks")
+    return docs.join(leaks, row_key() == leaks["doc"], "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
