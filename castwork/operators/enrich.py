@@ -58,5 +58,5 @@ def enrich_partitions(spark: SparkSession, keys: DataFrame, fetch: Callable[[lis
     distinct = keys.select(keys.columns[0]).distinct().repartition(partitions)
     responses = distinct.mapInPandas(_caller(fetch, per_task, task_burst, chunk), RESPONSE_SCHEMA)
     responses.write.mode("errorifexists").parquet(responses_path)
-    landed = spark.read.parquet(responses_path)
+    landed = spark.read.schema(RESPONSE_SCHEMA).parquet(responses_path)
     return earliest_profiles(landed)
