@@ -125,6 +125,9 @@ def _after(pieces: list[tuple], cap: int, gap: int, cost: int) -> list[tuple]:
     the next piece: the credit is ``value`` where ``fixed``, else the starting
     credit plus ``value``.
     """
+    if gap >= cap or (len(pieces) == 1 and pieces[0][1]):  # one credit for every start
+        credit = cap if gap >= cap else min(cap, pieces[0][2] + gap)
+        return [(0, True, credit - cost if cost <= credit else credit)]
     out: list[tuple] = []
 
     def put(low, fixed, value):
@@ -191,7 +194,8 @@ def _bucket_maps(cap: int):
 
 def _chain(cap: int):
     """The credit that each bucket's first request finds, from bucket to bucket of a key.
-    ``_pause`` is the time since the bucket before, NULL at a key's first."""
+    ``_pause`` is the time since the bucket before, NULL at a key's first. A bucket
+    after which the credit is full again needs no map."""
     def run(batches):
         import pyarrow as pa
 
@@ -200,8 +204,10 @@ def _chain(cap: int):
             found = []
             for pause, pieces in zip(batch.column("_pause").to_pylist(), batch.column("_map").to_pylist()):
                 start = cap if pause is None else min(cap, credit + pause)
-                piece = next(p for p in reversed(pieces) if p["low"] <= start)
-                credit = piece["value"] + (0 if piece["fixed"] else start)
+                credit = cap
+                if pieces:
+                    piece = next(p for p in reversed(pieces) if p["low"] <= start)
+                    credit = piece["value"] + (0 if piece["fixed"] else start)
                 found.append(start)
             yield batch.select(["_g", "_b"]).append_column("_start", pa.array(found, pa.int64()))
     return run
@@ -237,7 +243,7 @@ def _walk_buckets(cap: int):
 
 def admissions(requests: DataFrame, key: str, ts: str, tiebreak: str,
                cost: str | None = None, interval_us: int = 100_000, burst: int = 30,
-               bucket_us: int = DEFAULT_BUCKET_US, distinct_by: str | None = None) -> DataFrame:
+               bucket_us: int = 10 * DEFAULT_BUCKET_US, distinct_by: str | None = None) -> DataFrame:
     """Each request with ``admitted``: whether a whole ``cost`` of tokens was
     available when it came, in ``(ts, tiebreak)`` order per key; a refused
     request takes nothing. Rows without a time get NULL."""
@@ -247,8 +253,10 @@ def admissions(requests: DataFrame, key: str, ts: str, tiebreak: str,
     place = d.select("_g", "_b").schema
     maps = d.where(F.col("_a").isNotNull()).select("_g", "_b", "_a", "_c", "_rn").mapInArrow(
         _bucket_maps(cap), _with(place, "_first long, _last long, _map array<struct<low: long, fixed: boolean, value: long>>"))
-    pause = F.col("_first") - F.lag("_last").over(Window.partitionBy("_g").orderBy("_b"))
-    starts = maps.select("_g", "_b", "_map", pause.alias("_pause")).mapInArrow(_chain(cap), _with(place, "_start long"))
+    by_time = Window.partitionBy("_g").orderBy("_b")
+    needed = F.when(F.lead("_first").over(by_time) - F.col("_last") < cap, F.col("_map"))
+    pause = F.col("_first") - F.lag("_last").over(by_time)
+    starts = maps.select("_g", "_b", needed.alias("_map"), pause.alias("_pause")).mapInArrow(_chain(cap), _with(place, "_start long"))
     # The window after the join keeps each bucket whole and in order, whichever way the join runs.
     keep = list(requests.columns)
     d = d.join(starts, ["_g", "_b"], "left").withColumn(
