@@ -1,8 +1,9 @@
 """Find benchmark items copied into documents, with DataFrame functions only.
 
-1. Windows: wherever a document shares a shingle with an item, the stretch of
-   words as long as the item that lines up with it is a window. Other stretches
-   share nothing with any item.
+1. Windows: a stretch of words as long as an item is a window if enough of its shingles
+   are in items of that length for the similarity asked for, in whatever order. Of
+   equally similar stretches the first ends in a shared shingle or starts the text, so
+   only those are tried.
 2. Each distinct window and item gets a 64-bit SimHash over its shingles. The bits are
    split into one block more than the radius, so two fingerprints within the radius
    agree in at least one whole block; equal blocks make a candidate.
@@ -51,6 +52,14 @@ def blocks(fingerprint: Column) -> Column:
                      for i, (a, b) in enumerate(zip(edges, edges[1:]))))
 
 
+def window_starts(similarity: float) -> Column:
+    """Where windows for items of ``n`` words start in a text of ``own`` shingles, of which those ``at`` are shared."""
+    size = F.col("n") - (SHINGLE - 1)
+    least = F.ceil((size + F.least(size, F.col("own"))) * (similarity / (1 + similarity)) - 1e-6).cast("int")
+    ends = F.filter("at", lambda end, i: end - F.get("at", i + 1 - F.greatest(least, F.lit(1))) < size)
+    return F.array_distinct(F.transform(ends, lambda end: F.greatest(end - size + 1, F.lit(0))))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text",
                item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row for each document and item it holds: doc, item, similarity, first_word, n_words.
@@ -62,14 +71,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, id_co
     known = stored(items.select(F.col(item_id_col).alias("item"), shingles(F.col(item_text_col)).alias("t")).select("item", "t.*").where(F.size("s") > 0)
                    .withColumn("text_key", F.xxhash64("n", "s")), "items")
     targets = known.dropDuplicates(["text_key"]).drop("item")
-    seeds = targets.select("n", F.posexplode("s").alias("offset", "h")).distinct()
+    wanted = targets.select("n", F.explode("s").alias("h")).distinct()
 
-    hashed = docs.select(doc_key(id_col).alias("doc"), shingles(F.col(text_col)).alias("t"))
-    windows = stored(
-        hashed.select("doc", F.col("t.n").alias("total"), F.posexplode("t.s").alias("pos", "h")).join(seeds, "h")
-        .select("doc", "n", F.greatest(F.lit(0), F.least(F.col("pos") - F.col("offset"), F.col("total") - F.col("n"))).alias("start")).distinct(), "windows")
+    hashed = docs.select(doc_key(id_col).alias("doc"), F.xxhash64(text_col).alias("row"), shingles(F.col(text_col)).alias("t"))
+    hits = (
+        hashed.select("doc", "row", F.size("t.s").alias("own"), F.posexplode("t.s").alias("pos", "h")).join(wanted, "h")
+        .groupBy("doc", "row", "own", "n").agg(F.array_sort(F.collect_set("pos")).alias("at"))
+    )
+    windows = stored(hits.select("doc", "row", "n", F.explode(window_starts(similarity)).alias("start")), "windows")
     cut = stored(
-        hashed.join(windows, "doc").select("doc", "start", "n", F.slice("t.s", F.col("start") + 1, F.col("n") - (SHINGLE - 1)).alias("s"))
+        hashed.join(windows, ["doc", "row"]).select("doc", "start", "n", F.slice("t.s", F.col("start") + 1, F.col("n") - (SHINGLE - 1)).alias("s"))
         .withColumn("window_key", F.xxhash64("n", "s")), "window-texts")
 
     sides = []

@@ -213,17 +213,26 @@ def test_leaks_equal_a_scan_of_all_windows(spark, odd):
         item = items[i % 12].split()
         part = {0: item, 1: item[1:], 2: item[: len(item) // 2], 3: []}[i % 4]
         docs[i] = " ".join(made_up_words(rng, rng.randint(0, 40)).split() + [w.upper() + "," for w in part] + made_up_words(rng, rng.randint(0, 40)).split())
+    for i in range(60, 66):  # the item's halves change places
+        items[i] = made_up_words(rng, 50)
+        half = items[i].split()
+        docs[i + 40] = " ".join([made_up_words(rng, 30), *half[25:], *half[:25], made_up_words(rng, 30)])
     runs = lambda w: {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
-    expected = set()
+    expected, first = set(), {}
     for d, text in docs.items():
         words = text.lower().replace(",", "").split()
         for i, item in items.items():
             w = (item or "").split()
             if len(w) >= 5 and any(len(runs(w) & s) >= 0.8 * len(runs(w) | s) for k in range(max(1, len(words) - len(w) + 1)) if (s := runs(words[k:k + len(w)]))):
                 expected.add((d, i))
+                alike = [len(runs(w) & s) / len(runs(w) | s) for k in range(max(1, len(words) - len(w) + 1)) for s in [runs(words[k:k + len(w)])]]
+                first[d, i] = (round(max(alike), 9), alike.index(max(alike)))
     a = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
     b = spark.createDataFrame(list(items.items()), "item_id long, text string")
-    assert {(r.doc, r.item) for r in decontaminate.find_leaks(a, b).collect()} == expected and len(expected) >= 20
+    found = decontaminate.find_leaks(a, b).collect()
+    assert {(r.doc, r.item) for r in found} == expected and len(expected) >= 20
+    assert {(i + 40, i) for i in range(60, 66)} <= expected
+    assert {(r.doc, r.item): (round(r.similarity, 9), r.first_word) for r in found} == first
     assert decontaminate.find_leaks(odd, b).count() == 0
 
 
