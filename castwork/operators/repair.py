@@ -10,9 +10,10 @@ Three kinds of damage are recognised, each from the row alone:
   the columns shifted back; what the load dropped stays ''.
 - a title holding a line break was split into two rows: the first ends in
   the open title followed by NULLs, the second starts with the rest of the
-  title followed by the remaining fields. Halves carry no common id, so a
-  first half is paired with the second half whose thumbnail names the same
-  broadcaster login, when that login has exactly one of each. Other halves
+  title followed by the remaining fields. A first half is paired with the
+  second half in the next row of the same file, if its thumbnail names the same
+  broadcaster login. Halves without such a neighbour, or whose place isn't
+  known, are paired when their login has exactly one of each left. Other halves
   are passed through unchanged and marked ``unpaired``.
 
 Output: the 14 columns plus ``repair`` (``intact``, ``unquoted``,
@@ -81,7 +82,26 @@ def _shift(cols: list) -> tuple[Column, list]:
     return k_expr, repaired
 
 
-def repair_split_rows(snapshots: DataFrame) -> DataFrame:
+def _pair_halves(halves: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The records joined from halves that are the only first and second one with
+    their keys, and the halves that are left."""
+    counts = halves.groupBy(*keys).agg(
+        F.count_if(F.col("_kind") == "first").alias("_nf"), F.count_if(F.col("_kind") == "second").alias("_ns"))
+    counted = halves.join(counts, keys)
+    pairable = (F.col("_nf") == 1) & (F.col("_ns") == 1) & (F.col("_login") != "")
+    firsts = counted.where(pairable & (F.col("_kind") == "first"))
+    seconds = counted.where(pairable & (F.col("_kind") == "second")).select(
+        *keys, *[F.col(c).alias(f"_s{i}") for i, c in enumerate(SNAPSHOT_COLUMNS)])
+    title = _unquote(F.concat(F.col("StreamerTitle"), F.lit("\n"), F.col("_s0")))
+    joined = firsts.join(seconds, keys).select(
+        *SNAPSHOT_COLUMNS[:TITLE], title.alias("StreamerTitle"),
+        *[F.col(f"_s{i}").alias(SNAPSHOT_COLUMNS[TITLE + i]) for i in range(1, len(SNAPSHOT_COLUMNS) - TITLE)])
+    return joined, counted.where(~pairable).select(halves.columns)
+
+
+def repair_split_rows(snapshots: DataFrame, file_col: str | None = None, row_col: str | None = None) -> DataFrame:
+    """Rebuild the records; ``file_col`` and ``row_col`` name the columns that tell each
+    row's file and its number in there, where these are known."""
     rows = without_header_rows(snapshots)
     cols = _columns(rows)
     rest_null = F.lit(True)
@@ -115,20 +135,16 @@ def repair_split_rows(snapshots: DataFrame) -> DataFrame:
     halves = tagged.where(F.col("_kind").isin("first", "second")).select(
         "*", F.when(F.col("_kind") == "first", F.coalesce("StreamerLoginName", F.lit("")))
         .otherwise(F.regexp_extract(F.col(SNAPSHOT_COLUMNS[6]), LOGIN_IN_THUMBNAIL, 1)).alias("_login"))
-    counts = halves.groupBy("_login").agg(
-        F.count_if(F.col("_kind") == "first").alias("_nf"), F.count_if(F.col("_kind") == "second").alias("_ns"))
-    halves = halves.join(counts, "_login")
-    pairable = (F.col("_nf") == 1) & (F.col("_ns") == 1) & (F.col("_login") != "")
-    firsts = halves.where(pairable & (F.col("_kind") == "first"))
-    seconds = halves.where(pairable & (F.col("_kind") == "second")).select(
-        F.col("_login").alias("_l2"), *[F.col(c).alias(f"_s{i}") for i, c in enumerate(SNAPSHOT_COLUMNS)])
-    pair = firsts.join(seconds, firsts["_login"] == seconds["_l2"])
-    title = _unquote(F.concat(F.col("StreamerTitle"), F.lit("\n"), F.col("_s0")))
-    joined_cols = [F.col(c) for c in SNAPSHOT_COLUMNS[:TITLE]] + [title] + \
-        [F.col(f"_s{i}") for i in range(1, len(SNAPSHOT_COLUMNS) - TITLE)]
-    joined = pair.select(*blanked(joined_cols), F.lit("joined").alias("repair"))
-    unpaired = halves.where(~pairable).select(*blanked(_columns(halves)), F.lit("unpaired").alias("repair"))
-    return rows_fixed.unionByName(joined).unionByName(unpaired)
+    joined = []
+    if file_col and row_col:
+        # Both halves of a record count from the row of the first.
+        halves = halves.withColumn("_at", F.col(row_col) - (F.col("_kind") == "second").cast("int"))
+        neighbours, halves = _pair_halves(halves, [file_col, "_at", "_login"])
+        joined.append(neighbours)
+    others, left = _pair_halves(halves, ["_login"])
+    for found in [*joined, others]:
+        rows_fixed = rows_fixed.unionByName(found.select(*blanked(_columns(found)), F.lit("joined").alias("repair")))
+    return rows_fixed.unionByName(left.select(*blanked(_columns(left)), F.lit("unpaired").alias("repair")))
 
 
 def rebuild_records(lines: DataFrame, file_col: str = "path", line_col: str = "line_no") -> DataFrame:

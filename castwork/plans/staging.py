@@ -110,7 +110,8 @@ def export_user_dimension_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_row_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rows rebuilt into their original records where a tab-split
     load shifted or broke them; see ``castwork.operators.repair``."""
-    return repair_split_rows(read_table(spark, data_dir, "stream_snapshots"))
+    rows = read_table(spark, data_dir, "stream_snapshots")
+    return repair_split_rows(rows.select("*", "_metadata.file_path", "_metadata.row_index"), "file_path", "row_index")
 
 
 def staged_lines_repair(spark: SparkSession, data_dir: str) -> DataFrame:

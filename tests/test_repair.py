@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from castwork.operators import staging as G
 from castwork.operators.repair import rebuild_records, repair_split_rows
+from castwork.plans.staging import split_row_repair
 from castwork.schemas import SNAPSHOT_COLUMNS
 
 from .test_staging import landing, record, run_file
@@ -38,6 +39,26 @@ def test_ambiguous_halves_are_kept_and_marked(spark):
     assert collections.Counter(r.repair for r in fixed.collect()) == {"unpaired": 4}
 
 
+def test_neighbouring_halves_are_joined_though_their_login_recurs(spark, tmp):
+    # Titles made up for the test. The last title's halves stand apart and are joined by their login.
+    recs = [record(i, title) for i, title in enumerate(["x\ny", "p\nq", "plain", "u\nv", "far\napart"])]
+    for r, login in zip(recs, ["same", "same", "same", "same", "other"]):
+        r[3], r[12] = login, f"https://x.invalid/previews/live_user_{login}-{{width}}x{{height}}.jpg"
+    files = landing(spark, [("landing/stream_a.tsv", run_file(recs, crlf=False))])
+    rows = G.raw_delimited(files).drop("path").collect()
+    far = next(i for i, r in enumerate(rows) if r.StreamerTitle == '"far')
+    rows.insert(0, rows.pop(far))
+    spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in SNAPSHOT_COLUMNS)).coalesce(1).write.parquet(f"{tmp}/stream_snapshots.parquet")
+    got = {r.StreamerTitle: r for r in split_row_repair(spark, tmp).collect()}
+    assert {t: r.repair for t, r in got.items()} == {"x\ny": "joined", "p\nq": "joined", "plain": "intact", "u\nv": "joined", "far\napart": "joined"}
+    assert all([got[r[6]][c] for c in SNAPSHOT_COLUMNS] == r for r in recs)
+
+
+def test_every_split_record_is_joined_as_the_table_grows(spark, data_root):
+    kinds = collections.Counter(r.repair for r in split_row_repair(spark, f"{data_root}/sf0.1").select("repair").collect())
+    assert (kinds["joined"], kinds["unpaired"]) == (514, 1)
+
+
 def test_staging_rows_all_accounted_for(spark, sf01):
     snaps = spark.read.parquet(f"{sf01}/stream_snapshots.parquet")
     fixed = repair_split_rows(snaps)
