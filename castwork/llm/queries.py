@@ -78,8 +78,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page as read back from the archives that it was written to."""
     back = warc.round_trip(read_table(spark, sf_dir, "pages"))
-    return back.select(warc.page_of("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-                       F.nullif(warc.page_of("refers_to"), F.lit("")).cast("long").alias("refers_to"))
+    return back.select(warc.page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                       warc.page_of("refers_to").alias("refers_to"))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

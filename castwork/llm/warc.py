@@ -56,7 +56,7 @@ def record(headers: dict[str, object], block: str) -> str:
     return f"WARC/1.1{END}{lines}Content-Length: {len(block.encode())}{END}{END}{block}"
 
 
-def records(page: int, url: str, html: str, sha1: str, refers_to: int | None, segment: int = SEGMENT_CHARS):
+def records(page: int | str, url: str, html: str, sha1: str, refers_to: int | str | None, segment: int = SEGMENT_CHARS):
     """The records of one page: one, or a first segment with its continuations."""
     size = len(html.encode())
     own = {"WARC-Record-ID": f"<{URN}{page}>", "WARC-Target-URI": " ".join((url or "").split()), "WARC-Payload-Digest": f"sha1:{sha1}"}
@@ -79,11 +79,13 @@ def _write(segment: int):
         written = 0
         for batch in by_bytes(batches, "html", BATCH_BYTES):
             lines, archive = [], []
-            for page, url, html, sha1, first in zip(*(batch.column(c).to_pylist() for c in ("page", "url", "html", "sha1", "first"))):
-                for text in records(page, url, html, base64.b32encode(bytes.fromhex(sha1)).decode(), first, segment):
-                    archive.append(written // ARCHIVE_BYTES)
-                    lines.append(text)
-                    written += len(text)
+            for name, url, html, sha1, first, times in zip(*(batch.column(c).to_pylist() for c in ("name", "url", "html", "sha1", "first", "times"))):
+                for copy in range(times):
+                    own = f"{name}.{copy}" if copy else name
+                    for text in records(own, url, html, base64.b32encode(bytes.fromhex(sha1)).decode(), None if first == own else first, segment):
+                        archive.append(written // ARCHIVE_BYTES)
+                        lines.append(text)
+                        written += len(text)
             yield pa.record_batch([lines, archive], names=["value", "archive"])
     return run
 
@@ -93,17 +95,33 @@ def write_archives(pages: DataFrame, path: str, least: int = 0, segment: int = S
     """Write one response or revisit record for each row of ``pages`` under ``path``.
 
     Of equal payloads of ``least`` bytes or more, the smallest id is the response. A null
-    payload is empty. Ids must be there and differ. Archives are gzip files of about
-    16 MB of text, so that reading one back needs little memory.
+    payload is empty. Every row has a record id of its own: the page's id, followed by a
+    hash of the row where the id is missing or repeats, and by a number where whole rows
+    repeat. Archives are gzip files of about 16 MB of text, so that reading one back needs
+    little memory.
     """
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(F.col(id_col).cast("long").alias("page"), F.col(url_col).alias("url"), html.alias("html"), F.sha1(html.cast("binary")).alias("sha1"))
-    keys = stored(rows.where(F.octet_length("html") >= least).select("page", "sha1"), "payloads")
-    first = keys.groupBy("sha1").agg(F.min("page").alias("first"), F.count("*").alias("n")).where("n > 1")
+    rows = rows.withColumn("row", F.xxhash64("page", "url", "sha1"))
+    keys = stored(rows.select("page", "row", "sha1", (F.octet_length("html") >= least).alias("once")), "payloads")
+    shared = keys.groupBy("page").agg(F.count("*").alias("n")).where("n > 1 AND page IS NOT NULL").select("page", F.lit(True).alias("shared"))
+    name = F.when(F.col("page").isNull() | F.col("shared"), F.concat(F.coalesce(F.col("page").cast("string"), F.lit("")), F.lit(";"), F.lower(F.hex("row"))))
+    named = (
+        keys.groupBy("page", "row", "sha1", "once").agg(F.count("*").alias("times")).join(shared, "page", "left")
+        .select("page", "row", "sha1", "once", "times", name.alias("tagged"), F.coalesce(name, F.col("page").cast("string")).alias("name"))
+    )
+    first = (
+        named.where("once").groupBy("sha1").agg(F.min_by("name", F.struct(F.col("page").isNull(), "page", "row")).alias("first"), F.sum("times").alias("n"))
+        .where("n > 1").select("sha1", "first", F.lit(True).alias("once"))
+    )
     # found on the digests alone, so that texts are never dealt out by a digest that many pages share
-    repeats = stored(keys.join(first, "sha1").where("page != first").select("page", "first"), "revisits")
+    special = stored(named.join(first, ["sha1", "once"], "left").where("tagged IS NOT NULL OR first != name").select("row", "sha1", "tagged", "first", "times"), "revisits")
+    listed = rows.join(special, ["row", "sha1"], "left")
+    if not special.where("times > 1").isEmpty():
+        alike = rows.join(special.where("times > 1"), ["row", "sha1"]).dropDuplicates(["row", "sha1"])
+        listed = listed.where("times IS NULL OR times = 1").unionByName(alike)
     (
-        rows.join(repeats, "page", "left")
+        listed.select(F.coalesce("tagged", F.col("page").cast("string")).alias("name"), "url", "html", "sha1", "first", F.coalesce("times", F.lit(1)).alias("times"))
         .mapInArrow(_write(segment), "value string, archive long")
         .write.partitionBy("archive").option("lineSep", END + END).option("compression", "gzip").text(path)
     )
@@ -210,7 +228,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def page_of(urn: str):
-    return F.regexp_extract(urn, URN + r"(-?\d+)", 1)
+    """The page's id in a record id, null where the page has none."""
+    return F.nullif(F.regexp_extract(urn, URN + r"(-?\d+)", 1), F.lit("")).cast("long")
 
 
 def round_trip(pages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from castwork.llm import decontaminate, graph, language_mix, line_quality, mixing, neighbours, simhash_dedup, token_counts, toxicity, warc
+from castwork.llm import decontaminate, graph, language_mix, line_quality, mixing, neighbours, queries, simhash_dedup, token_counts, toxicity, warc
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score string"
 
@@ -205,6 +205,24 @@ def test_archives_give_back_every_payload(spark, tmp):
         assert first or hashlib.sha1(bytes(got[page].payload)).digest() == hashlib.sha1(data).digest()
 
 
+def test_archives_keep_rows_whose_id_is_missing_or_repeats(spark, tmp):
+    long = "made-up page " * 3000
+    pages = [(1, "a", "one"), (2, "b", "one"), (2, "b", "two"), (2, "b", "one"), (3, "c", long), (3, "c", long), (3, "d", long),
+             (None, "e", "one"), (None, "e", "three"), (None, None, "three"), (None, "e", "three"), (4, "f", "four")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3).write.parquet(tmp + "/pages.parquet")
+    rows = spark.read.parquet(tmp + "/pages.parquet")
+    for least in (0, 1 << 20):
+        warc.write_archives(rows, f"{tmp}/w{least}", least=least, segment=5000)
+        got = warc.read_archives(spark, f"{tmp}/w{least}").withColumn("page", warc.page_of("record_id")).collect()
+        texts = {r.record_id: bytes(r.payload).decode() for r in got if r.record_type == "response"}
+        assert len({r.record_id for r in got}) == len(pages) and len(texts) == (len(pages) if least else 5)
+        back = [(r.page or 0, texts[r.refers_to or r.record_id]) for r in got]
+        assert sorted(back) == sorted((i or 0, html) for i, _, html in pages)
+    out = queries.archived_pages(spark, tmp).collect()
+    assert sorted(r.page_id or 0 for r in out) == sorted(i or 0 for i, _, _ in pages)
+    assert {r.refers_to for r in out if r.page_id == 2} == {None, 1}
+
+
 def test_leaks_equal_a_scan_of_all_windows(spark, odd):
     rng = random.Random(9)
     items = {i: made_up_words(rng, rng.randint(12, 40)) for i in range(12)} | {50: None, 51: "too short"}
