@@ -105,11 +105,12 @@ def mixture(counts: np.ndarray, share: np.ndarray, start: np.ndarray, rounds: in
     return part, np.sum(counts * np.log(np.maximum(part @ p.T, 1e-12)), axis=1, dtype=np.float64)
 
 
-def infer(counts: np.ndarray, share: np.ndarray, penalty: float, most: int = 4, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
+def infer(counts: np.ndarray, share: np.ndarray, penalty: float, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
     """Shares of the selected languages of each row, and how sure the leading one is.
 
     ``penalty`` scales half the logarithm of the number of trigrams, charged for each
-    language beyond the first (1 is the Bayesian information criterion)."""
+    language beyond the first (1 is the Bayesian information criterion). Sets of languages
+    grow for as long as a larger one can still be better."""
     n, languages = len(counts), share.shape[1]
     alone = counts.astype(np.float64) @ np.log(share)
     top = alone.argmax(1)
@@ -121,13 +122,13 @@ def infer(counts: np.ndarray, share: np.ndarray, penalty: float, most: int = 4,
     if languages > 1:
         full, reach = mixture(counts, share, np.full((n, languages), 1 / languages), rounds)
         # no smaller set explains more than all languages do
-        open_ = np.flatnonzero(reach - cost > best)
-        order = np.argsort(-full[open_], axis=1)
-        for size in range(2, min(most, languages) + 1):
+        order = np.argsort(-full, axis=1)
+        for size in range(2, languages + 1):
+            open_ = np.flatnonzero(reach - cost * (size - 1) > best)
             if not len(open_):
                 break
             start = np.zeros((len(open_), languages))
-            np.put_along_axis(start, order[:, :size], 1 / size, 1)
+            np.put_along_axis(start, order[open_, :size], 1 / size, 1)
             got, reached = mixture(counts[open_], share, start, rounds)
             reached = reached - cost[open_] * (size - 1)
             better = reached > best[open_]

@@ -159,6 +159,16 @@ def test_line_labels_tell_made_up_junk(spark, odd):
     assert len(scores) == 8 and all(0 <= s <= 1 for s in scores)
 
 
+def test_a_text_keeps_all_of_its_many_languages():
+    # Seven made-up languages, each with trigrams of its own; the text is in six of them.
+    share = np.full((70, 7), 0.001)
+    for k in range(7):
+        share[k * 10:k * 10 + 10, k] = 1
+    counts = np.array([[40.0] * 60 + [0.0] * 10, [40.0] * 10 + [0.0] * 60])
+    part, _ = language_mix.infer(counts, share / share.sum(0), 3.0)
+    assert np.allclose(part, [[1 / 6] * 6 + [0], [1] + [0] * 6], atol=0.01)
+
+
 def test_marginals_equal_summing_over_all_labellings():
     rng = np.random.default_rng(7)
     lines, moves = np.array([3, 1, 4]), rng.normal(size=(2, 2))
