@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontaminate, language_mix, line_quality, mixing, neighbours, simhash_dedup, suffix_dedup, token_counts, toxicity, warc
+from . import decontaminate, language_mix, lexical_search, line_quality, mixing, neighbours, simhash_dedup, suffix_dedup, token_counts, toxicity, warc
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 
@@ -86,3 +86,9 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, and how much of it."""
     found = decontaminate.find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
     return found.select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), "similarity", "first_word", "n_words")
+
+
+def documents_for_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fifty documents closest in words to every benchmark item."""
+    found = lexical_search.search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), k=50)
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
