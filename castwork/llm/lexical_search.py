@@ -204,7 +204,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 50, id_col: str = "doc_
     first = asks.groupBy("query").agg(F.min("row").alias("doc"))
     same = asks.join(first, asks["query"].eqNullSafe(first["query"])).select("doc", "row", "text")
     asked = stored(counted(same).where(F.col("term") != LENGTH).select("doc", "term").distinct(), "query-terms")
-    wanted = asked.select("term").unionByName(docs.sparkSession.createDataFrame([(LENGTH,)], "term string")).distinct()
+    # written, so that its size is known before documents are read
+    wanted = stored(asked.select("term").unionByName(docs.sparkSession.createDataFrame([(LENGTH,)], "term string")).distinct(), "wanted-terms")
 
     texts = docs.select(doc_key(id_col).alias("doc"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
     found = stored(counted(texts).join(wanted, "term", "left_semi"), "postings")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontaminate, language_mix, lexical_search, line_quality, mixing, neighbours, simhash_dedup, suffix_dedup, token_counts, toxicity, warc
+from . import decontaminate, language_mix, lexical_search, line_quality, mixing, neighbours, personal_data, simhash_dedup, suffix_dedup, token_counts, toxicity, warc
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 
@@ -92,3 +92,16 @@ def documents_for_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fifty documents closest in words to every benchmark item."""
     found = lexical_search.search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), k=50)
     return found.select(F.col("query").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
+
+
+def documents_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts of exact finds, and the places of all."""
+    found = personal_data.find_personal_data(read_table(spark, sf_dir, "documents"))
+    base = F.filter("spans", lambda s: s["base"])
+
+    def places(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["base"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+    return found.select(F.col("doc").alias("doc_id"), *map(count, personal_data.KINDS), F.sha2(places(base).cast("binary"), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
