@@ -33,7 +33,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.window import Window
 
 from ..functions.text import from_micros, micros
@@ -51,11 +51,11 @@ def interval_from_rate(rate_per_second: float) -> int:
 
 
 def _prepare(requests: DataFrame, key: str, ts: str, tiebreak: str, cost: str | None,
-             interval_us: int, bucket_us: int, distinct_by: str | None) -> DataFrame:
+             interval_us: int, bucket_us: int, distinct_by: str | None, order: str | None = None) -> DataFrame:
     """Add the group ``_g`` (a struct of the key, so NULL keys form one group
     under plain equality), time ``_a`` in microseconds, bucket ``_b``, cost
     ``_c`` in microseconds of refill, and the row number ``_rn`` in
-    ``(time, tiebreak)`` order within ``(_g, _b)``.
+    ``(order, tiebreak)`` order within ``(_g, _b)``; the order is by time unless given.
 
     Rows are hash-partitioned on ``(_g, _b)`` once; repeats named by
     ``distinct_by`` are dropped inside that partitioning, and every later
@@ -63,13 +63,21 @@ def _prepare(requests: DataFrame, key: str, ts: str, tiebreak: str, cost: str |
     """
     d = requests.withColumn("_g", F.struct(F.col(key).alias("k"))) \
         .withColumn("_a", micros(F.col(ts))) \
-        .withColumn("_b", F.coalesce(F.floor(F.col("_a") / F.lit(bucket_us)), F.lit(_NO_TIME_BUCKET))) \
+        .withColumn("_o", micros(F.col(order)) if order else F.col("_a")) \
+        .withColumn("_b", F.coalesce(F.floor(F.col("_o") / F.lit(bucket_us)), F.lit(_NO_TIME_BUCKET))) \
         .withColumn("_c", (F.col(cost) if cost else F.lit(1)).cast("bigint") * F.lit(interval_us))
     d = d.repartition("_g", "_b")
     if distinct_by:
         d = d.dropDuplicates(["_g", "_b", distinct_by])
     return d.withColumn("_rn", F.row_number().over(
-        Window.partitionBy("_g", "_b").orderBy("_a", tiebreak)))
+        Window.partitionBy("_g", "_b").orderBy("_o", tiebreak)))
+
+
+def _carried(state: DataFrame | None, key: str, requests: DataFrame, columns: list[str]) -> DataFrame:
+    """What earlier requests of each key left behind: ``_g`` and ``columns`` with a leading ``_``."""
+    if state is None:
+        state = requests.sparkSession.createDataFrame([], StructType([requests.schema[key]] + [StructField(c, LongType()) for c in columns]))
+    return state.select(F.struct(F.col(key).alias("k")).alias("_g"), *(F.col(c).alias(f"_{c}") for c in columns))
 
 
 def _windows():
@@ -80,31 +88,45 @@ def _windows():
 
 def release_times(requests: DataFrame, key: str, ts: str, tiebreak: str,
                   cost: str | None = None, interval_us: int = 100_000, burst: int = 30,
-                  bucket_us: int = DEFAULT_BUCKET_US, distinct_by: str | None = None) -> DataFrame:
+                  bucket_us: int = DEFAULT_BUCKET_US, distinct_by: str | None = None, order: str | None = None,
+                  state: DataFrame | None = None, cached: list | None = None) -> DataFrame:
     """Each request with ``released_us`` / ``released_at``: the earliest
     instant not before its own time nor the key's previous release at which
     the bucket holds its cost in tokens. Requests are served in
     ``(ts, tiebreak)`` order per key; none is dropped. A request costing
-    more than ``burst``, or without a time, is never released (NULL)."""
+    more than ``burst``, or without a time, is never released (NULL).
+
+    ``order`` names a column to serve by instead of the request's own time. ``full_us`` is when
+    the bucket would be full again. ``state`` continues from earlier requests: per key the
+    highest ``full_us`` and ``released_us`` so far. Frames persisted for the scans are added to
+    ``cached``, so that the caller can release them."""
     cap = burst * interval_us
-    d = _prepare(requests, key, ts, tiebreak, cost, interval_us, bucket_us, distinct_by)
+    cached = [] if cached is None else cached
+    d = _prepare(requests, key, ts, tiebreak, cost, interval_us, bucket_us, distinct_by, order)
     ordered, running, before = _windows()
     d = d.withColumn("_cl", F.sum("_c").over(running)) \
         .withColumn("_x", F.col("_a") - F.col("_cl") + F.col("_c"))
     d = d.withColumn("_ml_ex", F.max("_x").over(ordered.rowsBetween(_UNB, -1))) \
         .withColumn("_cl_ex", F.col("_cl") - F.col("_c")).persist(StorageLevel.MEMORY_AND_DISK)
+    cached.append(d)
 
     # Carry the running sum and running max across buckets: one small row
     # per (key, bucket), scanned per key, joined back on (key, bucket).
     s1 = d.groupBy("_g", "_b").agg(F.sum("_c").alias("_ctot"), F.max("_x").alias("_mtot"))
     s1 = s1.withColumn("_coff", F.coalesce(F.sum("_ctot").over(before), F.lit(0)))
     s1 = s1.withColumn("_mprev", F.max(F.col("_mtot") - F.col("_coff")).over(before))
-    s1 = s1.select("_g", "_b", (F.col("_coff") + F.col("_mprev")).alias("_tat_prev"))
+    if state is not None:
+        s1 = s1.join(_carried(state, key, requests, ["full_us", "released_us"]), "_g", "left")
+    earlier = F.greatest("_mprev", "_full_us") if state is not None else F.col("_mprev")
+    s1 = s1.select("_g", "_b", (F.col("_coff") + earlier).alias("_tat_prev"), *(["_released_us"] if state is not None else []))
     d = d.join(s1, ["_g", "_b"])
 
     prev_tat = F.col("_cl_ex") + F.greatest(F.col("_tat_prev"), F.col("_ml_ex"))
-    d = d.withColumn("_u", F.greatest(F.col("_a"), prev_tat - (F.lit(cap) - F.col("_c"))))
+    before_this = [F.col("_released_us")] if state is not None else []
+    d = d.withColumn("_u", F.greatest(F.col("_a"), prev_tat - (F.lit(cap) - F.col("_c")), *before_this)) \
+        .withColumn("full_us", F.greatest(F.col("_a"), prev_tat) + F.col("_c"))
     d = d.withColumn("_ul", F.max("_u").over(running)).persist(StorageLevel.MEMORY_AND_DISK)
+    cached.append(d)
 
     # Carry the running max of releases across buckets the same way.
     s2 = d.groupBy("_g", "_b").agg(F.max("_u").alias("_utot"))
@@ -114,7 +136,7 @@ def release_times(requests: DataFrame, key: str, ts: str, tiebreak: str,
                       F.greatest(F.col("_ul"), F.col("_sprev")))
     out = d.withColumn("released_us", released)
     return out.withColumn("released_at", from_micros(F.col("released_us"))) \
-        .drop("_g", "_a", "_b", "_rn", "_c", "_cl", "_x", "_ml_ex", "_cl_ex", "_tat_prev", "_u",
+        .drop("_g", "_a", "_o", "_b", "_rn", "_c", "_cl", "_x", "_ml_ex", "_cl_ex", "_tat_prev", "_released_us", "_u",
               "_ul", "_sprev")
 
 
@@ -194,15 +216,17 @@ def _bucket_maps(cap: int):
 
 def _chain(cap: int):
     """The credit that each bucket's first request finds, from bucket to bucket of a key.
-    ``_pause`` is the time since the bucket before, NULL at a key's first. A bucket
-    after which the credit is full again needs no map."""
+    ``_pause`` is the time since the bucket before, NULL at a key's first; ``_held`` is the credit
+    that earlier requests left to a key's first bucket. A bucket after which the credit is
+    full again needs no map."""
     def run(batches):
         import pyarrow as pa
 
         credit = cap
         for batch in batches:
             found = []
-            for pause, pieces in zip(batch.column("_pause").to_pylist(), batch.column("_map").to_pylist()):
+            for pause, pieces, held in zip(*(batch.column(c).to_pylist() for c in ("_pause", "_map", "_held"))):
+                credit = credit if held is None else held
                 start = cap if pause is None else min(cap, credit + pause)
                 credit = cap
                 if pieces:
@@ -221,12 +245,14 @@ def _walk_buckets(cap: int):
     """
     def walk(batches):
         import numpy as np
+        import pandas as pd
         credit = cap
         last = 0
         for pdf in batches:
             known = pdf["_a"].notna().to_numpy()
             a, c, start, rn = (pdf[n].fillna(0).to_numpy(dtype="int64") for n in ("_a", "_c", "_start", "_rn"))
             out = np.empty(len(pdf), dtype=object)
+            rest = np.empty(len(pdf), dtype="int64")
             for i in range(len(pdf)):
                 if not known[i]:
                     out[i] = None
@@ -237,31 +263,52 @@ def _walk_buckets(cap: int):
                 out[i] = ci <= credit
                 if out[i]:
                     credit -= ci
-            yield pdf.drop(columns=["_a", "_c", "_start", "_rn"]).assign(admitted=out)
+                rest[i] = credit
+            yield pdf.drop(columns=["_a", "_c", "_start", "_rn"]).assign(admitted=out, latest_us=pdf["_a"], credit_us=pd.Series(rest, pdf.index).where(known))
     return walk
 
 
 def admissions(requests: DataFrame, key: str, ts: str, tiebreak: str,
                cost: str | None = None, interval_us: int = 100_000, burst: int = 30,
-               bucket_us: int = 10 * DEFAULT_BUCKET_US, distinct_by: str | None = None) -> DataFrame:
+               bucket_us: int = 10 * DEFAULT_BUCKET_US, distinct_by: str | None = None, order: str | None = None,
+               state: DataFrame | None = None) -> DataFrame:
     """Each request with ``admitted``: whether a whole ``cost`` of tokens was
     available when it came, in ``(ts, tiebreak)`` order per key; a refused
-    request takes nothing. Rows without a time get NULL."""
+    request takes nothing. Rows without a time get NULL.
+
+    ``order`` names a column to take requests by instead of their own time; one whose time is
+    before the latest so far, ``latest_us``, then gains no refill. ``credit_us`` is what the bucket
+    holds afterwards. ``state`` continues from earlier requests: per key the last of both."""
     ship_package(requests.sparkSession, __name__)
     cap = burst * interval_us
-    d = _prepare(requests, key, ts, tiebreak, cost, interval_us, bucket_us, distinct_by)
+    d = _prepare(requests, key, ts, tiebreak, cost, interval_us, bucket_us, distinct_by, order)
     place = d.select("_g", "_b").schema
+    carried = _carried(state, key, requests, ["latest_us", "credit_us"])
+    by_time = Window.partitionBy("_g").orderBy("_b")
+    if order:  # a late request counts as made at the latest time taken before it
+        _, running, before = _windows()
+        latest = d.groupBy("_g", "_b").agg(F.max("_a").alias("_m")).withColumn("_m", F.max("_m").over(before))
+        latest = latest.join(carried.drop("_credit_us"), "_g", "left").select("_g", "_b", F.greatest("_m", "_latest_us").alias("_m"))
+        d = d.join(latest, ["_g", "_b"]).withColumn("_a", F.when(F.col("_a").isNotNull(), F.greatest(F.max("_a").over(running), "_m"))).drop("_m")
+    # A window after a join keeps each bucket, or each key, whole and in order, whichever way the join runs.
+    ranked = F.row_number().over(Window.partitionBy("_g", "_b").orderBy("_o", tiebreak))
+    if order:
+        d = d.withColumn("_rn", ranked)
     maps = d.where(F.col("_a").isNotNull()).select("_g", "_b", "_a", "_c", "_rn").mapInArrow(
         _bucket_maps(cap), _with(place, "_first long, _last long, _map array<struct<low: long, fixed: boolean, value: long>>"))
-    by_time = Window.partitionBy("_g").orderBy("_b")
+    if state is not None:
+        maps = maps.join(carried, "_g", "left")
     needed = F.when(F.lead("_first").over(by_time) - F.col("_last") < cap, F.col("_map"))
-    pause = F.col("_first") - F.lag("_last").over(by_time)
-    starts = maps.select("_g", "_b", needed.alias("_map"), pause.alias("_pause")).mapInArrow(_chain(cap), _with(place, "_start long"))
-    # The window after the join keeps each bucket whole and in order, whichever way the join runs.
+    before_it = F.lag("_last").over(by_time)
+    if state is None:
+        pause, held = F.col("_first") - before_it, F.lit(None).cast("long")
+    else:
+        pause, held = F.col("_first") - F.coalesce(before_it, "_latest_us"), F.when(before_it.isNull(), F.col("_credit_us"))
+    chained = maps.select("_g", "_b", needed.alias("_map"), pause.alias("_pause"), held.alias("_held"))
+    starts = chained.mapInArrow(_chain(cap), _with(place, "_start long"))
     keep = list(requests.columns)
-    d = d.join(starts, ["_g", "_b"], "left").withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_g", "_b").orderBy("_a", tiebreak)))
-    schema = requests.select(*keep).schema.add("admitted", "boolean")
+    d = d.join(starts, ["_g", "_b"], "left").withColumn("_rn", ranked)
+    schema = requests.select(*keep).schema.add("admitted", "boolean").add("latest_us", "long").add("credit_us", "long")
     return d.select(*keep, "_a", "_c", "_start", "_rn").mapInPandas(_walk_buckets(cap), schema)
 
 

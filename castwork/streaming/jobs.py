@@ -184,15 +184,12 @@ def staged(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 def release_times(spark: SparkSession, requests: DataFrame, out_dir: str, checkpoint: str,
                   rate: float = RATE_PER_SECOND, burst: int = BURST) -> None:
-    out = T.release_times_stream(requests, interval_from_rate(rate), burst).select(
-        "request_id", "client_id", "requested_at", "released_at")
-    run_to_end(out, checkpoint, _batch_writer([(f"{out_dir}/released", lambda b: b)]))
+    run_to_end(requests.dropDuplicates(["request_id"]), checkpoint, T.release_sink(out_dir, interval_from_rate(rate), burst))
 
 
 def admissions(spark: SparkSession, requests: DataFrame, out_dir: str, checkpoint: str,
                rate: float = RATE_PER_SECOND, burst: int = BURST) -> None:
-    out = T.admissions_stream(requests, interval_from_rate(rate), burst)
-    run_to_end(out, checkpoint, _batch_writer([(f"{out_dir}/admitted", lambda b: b)]))
+    run_to_end(requests.dropDuplicates(["request_id"]), checkpoint, T.admission_sink(out_dir, interval_from_rate(rate), burst))
 
 
 def release_times_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,112 +2,83 @@
 
 Requests of a batch are taken per client in arrival order (``logged_at``, then
 ``request_id``). One that reaches the stream after later ones were taken is served
-after them; none is dropped. Bucket state per client lives in Spark's state store
-(``applyInPandasWithState``), so it survives batches and restarts. Repeated log
-lines are recognised by their ``request_id``, whose state has no time limit, as a
-line may be repeated at any time: use the RocksDB state store for long logs.
+after them; none is dropped. Each batch runs the same two-level scans as a whole log
+does, so a client that sends a third of all requests is spread over tasks. The scans
+start from a stored table of client states and leave its next version behind.
+
+A batch that is replayed after a stop reads the version before it and replaces its own
+output. Repeated log lines are recognised by their ``request_id``, whose state has no time
+limit, as a line may be repeated at any time: use the RocksDB state store for long logs.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from ..functions.text import from_micros, micros
-from ..session import ship_package
-
-NONE = np.iinfo(np.int64).min // 4
-
-
-def _prepared(requests: DataFrame, interval_us: int) -> DataFrame:
-    return requests.dropDuplicates(["request_id"]).select(
-        "request_id", "client_id", "requested_at",
-        micros(F.col("requested_at")).alias("a"), micros(F.col("logged_at")).alias("l"),
-        (F.col("cost").cast("bigint") * F.lit(interval_us)).alias("c"))
-
-
-def _in_order(pdfs) -> pd.DataFrame:
-    """A client's rows of one batch in arrival order."""
-    return pd.concat(list(pdfs), ignore_index=True).sort_values(["l", "request_id"], kind="stable")
-
-
-def release_state_fn(cap: int):
-    """Release times continued from a client's stored prefix state:
-    total cost so far, running max of ``a_j - C_{j-1}``, last release."""
-    def fn(key, pdfs, state):
-        if state.exists:
-            c_tot, m_tot, s_last = state.get
-        else:
-            c_tot, m_tot, s_last = 0, NONE, NONE
-        pdf = _in_order(pdfs)
-        if len(pdf) == 0:
-            return
-        a = pdf["a"].to_numpy(np.int64)
-        c = pdf["c"].to_numpy(np.int64)
-        cl = c_tot + np.cumsum(c)
-        x = a - (cl - c)
-        m = np.maximum(m_tot, np.maximum.accumulate(x))
-        tat = cl + m
-        prev_tat = np.concatenate([[c_tot + m_tot if m_tot != NONE else NONE], tat[:-1]])
-        u = np.where(prev_tat == NONE, a, np.maximum(a, prev_tat - (cap - c)))
-        s = np.maximum(s_last, np.maximum.accumulate(u))
-        state.update((int(cl[-1]), int(m[-1]), int(s[-1])))
-        yield pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "client_id": key[0],
-                            "requested_at": pdf["requested_at"].to_numpy(), "released_us": s})
-    return fn
-
-
-def admission_state_fn(cap: int):
-    """Admissions continued from a client's stored bucket: credit and the
-    latest request time taken. Late rows gain no refill."""
-    def fn(key, pdfs, state):
-        if state.exists:
-            credit, last_a = state.get
-        else:
-            credit, last_a = cap, NONE
-        pdf = _in_order(pdfs)
-        if len(pdf) == 0:
-            return
-        a = pdf["a"].to_numpy(np.int64)
-        c = pdf["c"].to_numpy(np.int64)
-        out = np.empty(len(pdf), dtype=bool)
-        for i in range(len(pdf)):
-            ai = int(a[i])
-            if last_a != NONE:
-                credit = min(cap, credit + max(0, ai - last_a))
-                last_a = max(last_a, ai)
-            else:
-                last_a = ai
-            if int(c[i]) <= credit:
-                credit -= int(c[i])
-                out[i] = True
-            else:
-                out[i] = False
-        state.update((int(credit), int(last_a)))
-        yield pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "client_id": key[0],
-                            "requested_at": pdf["requested_at"].to_numpy(), "admitted": out})
-    return fn
-
-
-def release_times_stream(requests: DataFrame, interval_us: int, burst: int) -> DataFrame:
-    ship_package(requests.sparkSession, __name__)
-    cap = burst * interval_us
-    out = _prepared(requests, interval_us).groupBy("client_id").applyInPandasWithState(
-        release_state_fn(cap),
-        "request_id long, client_id string, requested_at timestamp_ntz, released_us long",
-        "c_tot long, m_tot long, s_last long",
-        "append", GroupStateTimeout.NoTimeout)
-    return out.withColumn("released_at", from_micros(F.col("released_us")))
-
-
-def admissions_stream(requests: DataFrame, interval_us: int, burst: int) -> DataFrame:
-    ship_package(requests.sparkSession, __name__)
-    cap = burst * interval_us
-    return _prepared(requests, interval_us).groupBy("client_id").applyInPandasWithState(
-        admission_state_fn(cap),
-        "request_id long, client_id string, requested_at timestamp_ntz, admitted boolean",
-        "credit long, last_a long",
-        "append", GroupStateTimeout.NoTimeout)
+
+from ..operators import throttle as T
+from ..sources.tables import read_or_empty
+
+#: Every so many batches the state holds all clients; between these, only those just served.
+WHOLE_EVERY = 20
+KEY = "client_id"
+
+
+class ClientStates:
+    """Per client the values that the next batch continues from, one version a batch."""
+
+    def __init__(self, path: str, columns: list[str]):
+        self.path, self.columns = path, columns
+
+    def before(self, spark, batch_id: int) -> DataFrame:
+        """The states as the batch finds them."""
+        schema = f"{KEY} string, {', '.join(f'{c} long' for c in self.columns)}, batch_id long"
+        held = read_or_empty(spark, self.path, spark.createDataFrame([], schema).schema)
+        whole = (batch_id - 1) // WHOLE_EVERY * WHOLE_EVERY
+        newest = F.max_by(F.struct(*self.columns), "batch_id").alias("s")
+        return held.where(F.col("batch_id").between(whole, batch_id - 1)).groupBy(KEY).agg(newest).select(KEY, "s.*")
+
+    def leave(self, served: DataFrame, earlier: DataFrame, batch_id: int) -> None:
+        """Write the states of the clients just served, now and then with those of all others."""
+        if batch_id % WHOLE_EVERY == 0:
+            served = served.unionByName(earlier.join(served, KEY, "left_anti"))
+        served.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
+
+def _sink(out_dir: str, name: str, columns: list[str], serve: Callable, last: Callable) -> Callable:
+    """A foreachBatch sink: ``serve(batch, states, cached)`` decides on the requests, ``last(column)`` picks
+    a client's state from what was decided."""
+    states = ClientStates(f"{out_dir}/{name}_states", columns)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, cached = batch.sparkSession, []
+        earlier = states.before(spark, batch_id)
+        target = f"{out_dir}/{name}/batch_id={batch_id}"
+        try:
+            serve(batch, earlier, cached).write.mode("overwrite").parquet(target)
+        finally:
+            for frame in cached:
+                frame.unpersist()
+        decided = spark.read.parquet(target)
+        states.leave(decided.groupBy(KEY).agg(*(last(c).alias(c) for c in columns)), earlier, batch_id)
+    return write
+
+
+def release_sink(out_dir: str, interval_us: int, burst: int) -> Callable:
+    """Release times of each batch's requests, under ``<out_dir>/released``."""
+    def serve(batch, earlier, cached):
+        out = T.release_times(batch, KEY, "requested_at", "request_id", cost="cost", interval_us=interval_us, burst=burst,
+                              order="logged_at", state=earlier, cached=cached)
+        return out.select("request_id", KEY, "requested_at", "released_at", "released_us", "full_us")
+    return _sink(out_dir, "released", ["full_us", "released_us"], serve, F.max)
+
+
+def admission_sink(out_dir: str, interval_us: int, burst: int) -> Callable:
+    """Admissions of each batch's requests, under ``<out_dir>/admitted``."""
+    def serve(batch, earlier, cached):
+        out = T.admissions(batch, KEY, "requested_at", "request_id", cost="cost", interval_us=interval_us, burst=burst,
+                           order="logged_at", state=earlier)
+        return out.select("request_id", KEY, "requested_at", "logged_at", "admitted", "latest_us", "credit_us")
+    return _sink(out_dir, "admitted", ["latest_us", "credit_us"], serve, lambda c: F.max_by(c, F.struct("logged_at", "request_id")))

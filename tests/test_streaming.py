@@ -1,4 +1,5 @@
 import collections
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -7,7 +8,9 @@ from pyspark.sql.window import Window
 from castwork.functions.text import micros
 from castwork.operators import pages as P
 from castwork.operators import reconcile as R
+from castwork.schemas import REQUESTS_SCHEMA
 from castwork.streaming import jobs as S
+from castwork.streaming import throttle
 
 
 def land_parquet(df, folder, waves, order):
@@ -43,36 +46,65 @@ def test_missing_keys_stream_has_no_repeats(spark, sf01, tmp):
     assert sorted(got) == sorted(exp)
 
 
-def test_rate_limit_streams_keep_state_across_batches(spark, sf001, tmp):
-    log = spark.read.parquet(f"{sf001}/api_requests.parquet")
+REFILL, ROOM = 100_000, 30 * 100_000
+
+
+def served_one_by_one(batches):
+    """A sequential model of both limits: release times and admissions by request."""
+    released, admitted, clients, seen = {}, {}, {}, set()
+    for batch in batches:
+        for r in sorted(batch, key=lambda r: (r.logged_at, r.request_id)):
+            if r.request_id in seen:
+                continue
+            seen.add(r.request_id)
+            held = clients.setdefault(r.client_id, {"credit": ROOM, "served": None, "room": ROOM, "latest": None})
+            cost, at = r.cost * REFILL, r.at if held["served"] is None else max(r.at, held["served"])
+            if held["served"] is not None:
+                held["credit"] = min(ROOM, held["credit"] + at - held["served"])
+            if held["credit"] < cost:
+                at, held["credit"] = at + cost - held["credit"], cost
+            held["credit"], held["served"] = held["credit"] - cost, at
+            released[r.request_id] = at
+            if held["latest"] is not None:
+                held["room"] = min(ROOM, held["room"] + max(0, r.at - held["latest"]))
+            held["latest"] = max(r.at, held["latest"] or r.at)
+            admitted[r.request_id] = cost <= held["room"]
+            held["room"] -= cost if admitted[r.request_id] else 0
+    return released, admitted
+
+
+def test_rate_limit_streams_equal_a_sequential_model(spark, sf001, tmp, monkeypatch):
+    monkeypatch.setattr(throttle, "WHOLE_EVERY", 2)
+    # every tenth request reaches the stream a batch or more too late
+    log = spark.read.parquet(f"{sf001}/api_requests.parquet").withColumn("at", micros(F.col("requested_at"))).cache()
+    wave = F.least(F.ntile(4).over(Window.orderBy("logged_at", "request_id")) + F.when(F.col("request_id") % 10 == 0, F.col("request_id") % 3).otherwise(0), F.lit(4))
+    waved = log.withColumn("_w", wave).cache()
     src, out = os.path.join(tmp, "src"), os.path.join(tmp, "out")
-    for put in land_parquet(log, src, 3, ["logged_at", "request_id"]):
-        put()
-        S.release_times(spark, S.folder_stream(spark, src, "api_requests"), out, f"{out}/_ck")
-    dedup = log.dropDuplicates(["request_id"])
-    rows = [(r.request_id, r.client_id, r.a, r.cost, r.l) for r in dedup.select(
-        "request_id", "client_id", micros(F.col("requested_at")).alias("a"), "cost",
-        micros(F.col("logged_at")).alias("l")).collect()]
-    # Arrival order: logged_at, then request_id.
-    by_arrival = {}
-    groups = collections.defaultdict(list)
-    for r in rows:
-        groups[r[1]].append(r)
-    for rs in groups.values():
-        rs.sort(key=lambda r: (r[4], r[0]))
-        credit, last, prev = 30 * 100_000, None, None
-        for rid, _, a, c, _l in rs:
-            c *= 100_000
-            t = a if prev is None else max(a, prev)
-            if last is not None:
-                credit = min(30 * 100_000, credit + (t - last))
-            if credit < c:
-                t, credit = t + (c - credit), c
-            credit, last, prev = credit - c, t, t
-            by_arrival[rid] = t
-    got = spark.read.parquet(f"{out}/released").select("request_id", micros(F.col("released_at")).alias("s")).collect()
-    assert len(got) == len(by_arrival)
-    assert {r.request_id: r.s for r in got} == by_arrival
+    batches = []
+    for i in range(1, 5):
+        rows = waved.where(F.col("_w") == i)
+        batches.append(rows.collect())
+        rows.drop("_w", "at").coalesce(1).write.mode("append").parquet(src)
+        S.release_times(spark, S.folder_stream(spark, src, "api_requests"), out, f"{out}/_release")
+        S.admissions(spark, S.folder_stream(spark, src, "api_requests"), out, f"{out}/_admit")
+    released, admitted = served_one_by_one(batches)
+    got = spark.read.parquet(f"{out}/released").collect()
+    assert len(got) == len(released) and {r.request_id: r.released_us for r in got} == released
+    got = spark.read.parquet(f"{out}/admitted").collect()
+    assert len(got) == len(admitted) and {r.request_id: r.admitted for r in got} == admitted
+    assert len(set(admitted.values())) == 2
+
+
+def test_replayed_rate_limit_batch_replaces_itself(spark, tmp):
+    rows = [(i, "c", "u", dt.datetime(2026, 3, 2, 0, 0, i // 20), dt.datetime(2026, 3, 2, 0, 0, i // 20), 1) for i in range(100)]
+    log = spark.createDataFrame(rows, REQUESTS_SCHEMA)
+    write = throttle.admission_sink(tmp, REFILL, 30)
+    first, second = log.where("request_id < 50"), log.where("request_id >= 50")
+    write(first, 0)
+    write(second, 1)
+    once = sorted(spark.read.parquet(f"{tmp}/admitted").collect())
+    write(second, 1)
+    assert sorted(spark.read.parquet(f"{tmp}/admitted").collect()) == once and len(once) == 100
 
 
 def test_landing_stream_loads_each_file_once(spark, tmp):
