@@ -27,8 +27,8 @@ def bool_to_text(c: Column) -> Column:
 
 
 def int_to_text(c: Column) -> Column:
-    """An integer as decimal text."""
-    return c.cast("bigint").cast("string")
+    """An integer of any size as decimal text."""
+    return c.cast("string")
 
 
 def blank(c: Column) -> Column:

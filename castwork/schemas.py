@@ -4,7 +4,7 @@ Every stored table is positional text: the reader never infers a schema.
 """
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType,
+    BooleanType, IntegerType, LongType, StringType, StructField, StructType,
     TimestampNTZType,
 )
 
@@ -72,14 +72,6 @@ REQUESTS_SCHEMA = StructType([
     StructField("cost", IntegerType(), True),
 ])
 
-# Page envelope: records stay raw JSON text so one bad record cannot void
-# the rest of its page.
-PAGE_ENVELOPE = StructType([
-    StructField("data", ArrayType(StringType()), True),
-    StructField("pagination", StructType([StructField("cursor", StringType(), True)]), True),
-    StructField(CORRUPT, StringType(), True),
-])
-
 # One listing record. viewer_count and is_mature are typed so that a value of
 # another JSON type marks the record corrupt.
 LISTING_RECORD = StructType([

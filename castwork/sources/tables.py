@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from .. import schemas as S
+from ..session import work_dir
 
 # Schema of each project table; shared tables are read as stored.
 TABLE_SCHEMAS = {
@@ -52,3 +53,11 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType,
         if not _is_missing_path(exc):
             raise
         return spark.createDataFrame([], schema)
+
+
+def settled(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared folder and read it back: later reads see the same rows
+    whatever changes meanwhile, and the planner knows how large they are."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
