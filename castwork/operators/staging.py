@@ -17,6 +17,7 @@ from ..functions import tsv as T
 from ..functions.text import blank, capture_date
 from ..schemas import SNAPSHOT_COLUMNS
 from ..sources.landing import is_run_file
+from ..sources.tables import settled
 
 N_FIELDS = len(SNAPSHOT_COLUMNS)
 
@@ -149,17 +150,19 @@ def load_pending(spark: SparkSession, files: DataFrame, database: str, table: st
     """
     name = ensure_staging(spark, database, table, location)
     done = spark.table(f"{name}_files").select("path")
-    pending = files.where(is_run_file(F.col("path"))).join(done, "path", "left_anti")
+    pending = settled(files.where(is_run_file(F.col("path"))).select("path").join(done, "path", "left_anti"), "pending-files")
     if pending.isEmpty():
         return finished_loads(spark, name)
-    load_id = F.lit(uuid.uuid4().hex).alias("load_id")
-    work = pending.select("path", "content")
-    records = landing_records(work).persist()
+    load_id = uuid.uuid4().hex
+    records = landing_records(files.join(pending, "path", "left_semi").select("path", "content")).persist()
     try:
-        staged_rows(records).select("*", load_id).write.insertInto(name)
-        record_rejects(records).select("*", load_id).write.insertInto(f"{name}_rejects")
-        report = load_report(work).withColumn("loaded_at", F.localtimestamp())
-        report.select("path", "loaded", "rejected", "loaded_at", load_id).write.insertInto(f"{name}_files")
+        staged_rows(records).select("*", F.lit(load_id)).write.insertInto(name)
+        record_rejects(records).select("*", F.lit(load_id)).write.insertInto(f"{name}_rejects")
     finally:
         records.unpersist()
+    loaded, rejected = (spark.table(name + part).where(F.col("load_id") == load_id).groupBy("path").agg(F.count("*").alias(count))
+                        for part, count in (("", "loaded"), ("_rejects", "rejected")))
+    report = pending.join(loaded, "path", "left").join(rejected, "path", "left").select(
+        "path", F.coalesce("loaded", F.lit(0)), F.coalesce("rejected", F.lit(0)), F.localtimestamp(), F.lit(load_id))
+    report.write.insertInto(f"{name}_files")
     return finished_loads(spark, name)

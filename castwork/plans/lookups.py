@@ -6,19 +6,24 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators import lookups as L
 from ..operators import reconcile as R
 from ..schemas import USER_COLUMNS, USER_SCHEMA
 from ..session import work_dir
-from ..sources.tables import read_table
+from ..sources import files
+from ..sources.tables import read_or_empty, read_table, settled
 from ..sources.tsv import read_tsv, write_tsv
 from .reconcile import find_missing_broadcasters
 
 
-def parse_lookup_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One profile row per usable landed lookup response."""
-    return L.parse_lookup_responses(read_table(spark, data_dir, "user_lookups"))
+def parse_lookup_responses(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """One profile row per usable landed lookup response. Undecodable ones go to ``rejects_dir``,
+    by default a new folder, with the requested id, the time and the reason."""
+    landed = read_table(spark, data_dir, "user_lookups")
+    L.lookup_rejects(landed).write.mode("errorifexists").parquet(rejects_dir or work_dir(spark, "lookup-rejects"))
+    return L.parse_lookup_responses(landed)
 
 
 def quarantine_bad_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +81,17 @@ def refresh_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.to_date("fetched_at").alias("round_date"), "fetched_at")
 
 
+def _answers(appended_dir: str) -> str:
+    return f"{appended_dir.rstrip('/')}_answered"
+
+
+def answered_ids(spark: SparkSession, appended_dir: str) -> DataFrame:
+    """Ids whose lookups led to the profiles appended so far, as ``requested_id``."""
+    schema = StructType().add("requested_id", "string").add("refresh", "string")
+    finished = files.named(spark, appended_dir, r"/([^/]+)/part-[^/]+$", "refresh")
+    return read_or_empty(spark, _answers(appended_dir), schema).join(finished, "refresh", "left_semi").select("requested_id")
+
+
 class Refresh:
     """Result of one dimension refresh: the counts and the appended rows."""
 
@@ -94,12 +110,14 @@ def refresh_dimension(spark: SparkSession, snapshots: DataFrame, base_users: Dat
     are looked up among landed responses; resolved ones are appended as a
     new TSV part folder with a header, unresolved ones are not recorded and
     are retried next time, existing profiles are never touched. A second
-    run adds nothing.
+    run adds nothing, even where a profile came back under another id: the ids asked for
+    are kept beside the profiles (see ``answered_ids``).
     """
     prior = read_tsv(spark, appended_dir, USER_SCHEMA, header=True, missing_ok=True)
     dimension = base_users.select(*USER_COLUMNS).unionByName(prior)
     fact = R.fact_keys(snapshots)
-    dim = R.dimension_keys(dimension, as_columns=["StreamerUserID"])
+    dim = R.dimension_keys(dimension, as_columns=["StreamerUserID"]).unionByName(
+        answered_ids(spark, appended_dir).select(F.col("requested_id").alias("StreamerUserID")))
     tagged = R.tagged_keys(fact, dim).persist()
     report = tagged.agg(
         F.count_if(F.col("side").bitwiseAND(F.lit(R.DIMENSION)) != 0).alias("dimension_keys"),
@@ -112,9 +130,12 @@ def refresh_dimension(spark: SparkSession, snapshots: DataFrame, base_users: Dat
         row.dimension_keys, row.fact_keys, row.missing_keys)
     counts = spark.createDataFrame([row], report.schema)
     missing = tagged.where(F.col("side") == R.FACT).select("StreamerUserID")
-    found = L.lookup_join(missing, lookups, "inner", key="StreamerUserID").select(*USER_COLUMNS)
-    batch = f"{appended_dir.rstrip('/')}/{work_dir(spark, 'refresh').rsplit('/', 1)[1]}"
-    write_tsv(found, batch, header=True)
+    found = settled(L.lookup_join(missing, lookups, "inner", key="StreamerUserID"), "found-profiles")
+    name = work_dir(spark, "refresh").rsplit("/", 1)[1]
+    batch = f"{appended_dir.rstrip('/')}/{name}"
+    # first the ids, which only count once the profiles are there too
+    found.select(F.col("StreamerUserID").alias("requested_id")).write.parquet(f"{_answers(appended_dir)}/refresh={name}")
+    write_tsv(found.select(*USER_COLUMNS), batch, header=True)
     tagged.unpersist()
     return Refresh(counts, read_tsv(spark, batch, USER_SCHEMA, header=True), batch)
 

@@ -32,7 +32,8 @@ def relative_path(path: Column, root: str) -> Column:
 
 def read_landing(spark: SparkSession, landing_dir: str, root: str | None = None,
                  run_files_only: bool = True) -> DataFrame:
-    """List a landing folder as ``(path, modified_at, content)``.
+    """List a landing folder as ``(path, modified_at, content, length)``. Files are only
+    read where ``content`` is used.
 
     ``root`` names the folder that paths are reported relative to (default:
     the parent of ``landing_dir``). Only ``*.tsv`` files are read unless
@@ -47,13 +48,11 @@ def read_landing(spark: SparkSession, landing_dir: str, root: str | None = None,
         relative_path(F.col("path"), root).alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("content").cast("string").alias("content"),
+        "length",
     )
 
 
 def inventory(files: DataFrame) -> DataFrame:
-    """Run files with their byte length, zero-byte ones included."""
-    return files.where(is_run_file(F.col("path"))).select(
-        "path",
-        F.octet_length(F.coalesce(F.col("content"), F.lit(""))).cast("bigint").alias("length"),
-        "modified_at",
-    )
+    """Run files with their byte length, from the listing where it has one."""
+    length = F.col("length") if "length" in files.columns else F.octet_length(F.coalesce(F.col("content"), F.lit("")))
+    return files.where(is_run_file(F.col("path"))).select("path", length.cast("bigint").alias("length"), "modified_at")

@@ -3,9 +3,7 @@
 Files are written with a tab separator, quotes only around fields that hold
 a tab, a quote or a line break, inner quotes doubled, empty values empty
 and never trimmed. Python's ``csv`` module with ``delimiter='\\t'`` reads
-the files back exactly. Line ends are left to Spark (LF): writing CRLF
-would rewrite line breaks inside fields, and reading with CRLF set would
-drop LF files.
+the files back exactly. Records are written with LF ends.
 """
 
 from __future__ import annotations
@@ -52,20 +50,22 @@ def write_tsv(df: DataFrame, path: str, header: bool = True, mode: str = "errori
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType, header: bool = True,
-             missing_ok: bool = False, partitioned: bool = False, line_sep: str | None = "\n") -> DataFrame:
+             missing_ok: bool = False, partitioned: bool = False, line_sep: str | None = None) -> DataFrame:
     """Read dialect files as text columns, empty fields as ''.
 
     ``header`` says whether each file starts with a header line; a
     headerless file read with ``header=False`` keeps its first row. With
     ``missing_ok`` a path that does not exist reads as empty and nothing is
     created. With ``partitioned`` the folder holds ``name=value`` partition
-    folders whose columns must be in ``schema``. Files written by this library
-    end records with LF, which is the default; left to guess (``line_sep=None``),
-    Spark takes the first line break it meets, even one inside a title.
+    folders whose columns must be in ``schema``.
+
+    Records end as the header line does, with LF or CRLF, which each file decides for itself.
+    Headerless files end records with LF unless ``line_sep`` says otherwise, as their first
+    line break may stand inside a title.
     """
     opts = dict(TSV_READ, header=str(header).lower(), pathGlobFilter="*.tsv")
-    if line_sep:
-        opts["lineSep"] = line_sep
+    if line_sep or not header:
+        opts["lineSep"] = line_sep or "\n"
     if not partitioned:
         opts["recursiveFileLookup"] = "true"
     if missing_ok:

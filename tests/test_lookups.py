@@ -5,7 +5,7 @@ from castwork.operators import lookups as L
 from castwork.plans import lookups as plans
 from castwork.plans import sql
 from castwork.plans.reconcile import key_coverage_counts as coverage
-from castwork.schemas import LOOKUPS_SCHEMA
+from castwork.schemas import LOOKUPS_SCHEMA, SNAPSHOT_SCHEMA, USER_SCHEMA
 
 from .helpers import same_bag
 
@@ -99,3 +99,13 @@ def test_appended_files_carry_one_header_each(spark, sf01, tmp):
             text = f.read()
         assert text.startswith("id\tlogin\tdisplay_name\t")
         assert text.count("id\tlogin\tdisplay_name\ttype\tbroadcaster_type") == 1
+
+
+def test_profile_under_another_id_is_appended_once(spark, tmp):
+    def table(schema, *rows):
+        return spark.createDataFrame([dict(r) for r in rows], schema)
+    snapshots = table(SNAPSHOT_SCHEMA, {"StreamerUserID": "old"}, {"StreamerUserID": "none"})
+    answers = spark.createDataFrame([("old", dt.datetime(2026, 3, 2), '{"data": [{"id": "new", "login": "renamed"}]}')], LOOKUPS_SCHEMA)
+    found = [plans.refresh_dimension(spark, snapshots, table(USER_SCHEMA), answers, f"{tmp}/users") for _ in range(3)]
+    assert [[r.id for r in f.appended.collect()] for f in found] == [["new"], [], []]
+    assert [f.counts.first().missing_keys for f in found] == [2, 1, 1]

@@ -105,3 +105,12 @@ def test_headerless_text_keeps_every_line_break(spark, tmp):
     write_tsv(spark.createDataFrame(rows, "id string, v string").coalesce(1), os.path.join(tmp, "b"), header=False)
     back = read_tsv(spark, os.path.join(tmp, "b"), text_schema(["id", "v"]), header=False)
     assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_each_file_ends_records_as_its_header_does(spark, tmp):
+    os.makedirs(f"{tmp}/in")
+    for name, end in (("a", "\r\n"), ("b", "\n")):
+        with open(f"{tmp}/in/{name}.tsv", "w", newline="", encoding="utf-8") as f:
+            f.write(f'id\tv{end}{name}\t"one\ntwo"{end}{name}\tlast{end}')
+    got = sorted(tuple(r) for r in read_tsv(spark, f"{tmp}/in", text_schema(["id", "v"])).collect())
+    assert got == [("a", "last"), ("a", "one\ntwo"), ("b", "last"), ("b", "one\ntwo")]
