@@ -58,23 +58,24 @@ def _caller(fetch: Callable[[list], list], tasks: int, rate: float, burst: float
 
         later: list = []  # (earliest time, attempt, keys)
 
-        def served(keys: list, attempt: int) -> pd.DataFrame:
+        def served(keys: list, attempt: int) -> Iterable[pd.DataFrame]:
             bodies, stamp = ask(keys)
             failed = [k for k, body in zip(keys, bodies) if body is None]
             if failed and attempt < attempts:
                 later.append((time.time() + pause * 2 ** (attempt - 1), attempt + 1, failed))
                 answered = [(k, body) for k, body in zip(keys, bodies) if body is not None]
                 keys, bodies = [k for k, _ in answered], [body for _, body in answered]
-            return pd.DataFrame({"id": keys, "fetched_at": pd.Series([stamp] * len(keys), dtype="datetime64[us]"), "body": [body or "" for body in bodies]})
+            if keys:
+                yield pd.DataFrame({"id": keys, "fetched_at": [stamp] * len(keys), "body": [body or "" for body in bodies]})
 
         for pdf in batches:
             keys = pdf.iloc[:, 0].astype(str).tolist()
             for start in range(0, len(keys), chunk):
-                yield served(keys[start:start + chunk], 1)
+                yield from served(keys[start:start + chunk], 1)
         while later:
             ready, attempt, keys = later.pop(0)
             time.sleep(max(0.0, ready - time.time()))
-            yield served(keys, attempt)
+            yield from served(keys, attempt)
     return call
 
 
