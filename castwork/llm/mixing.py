@@ -57,7 +57,8 @@ def mix_sources(docs: DataFrame, weights: list[float], most: float = 3.0, source
     once more in part. ``key`` names the columns that fix a document's hash; rows alike
     in all of them are taken together. The sum taken from a source misses its target by
     half its boundary document at most. Null sources are a source of their own; texts
-    without words have no size and no copies beyond those of their source.
+    without words have no size and no copies beyond those of their source. ``docs`` may have any
+    other columns but ``_mix`` and ``_hash``; those named like a result are replaced.
     """
     key = key or ["doc_id", "text"]
     size = size if size is not None else count_words(F.col("text"))
@@ -89,10 +90,8 @@ def mix_sources(docs: DataFrame, weights: list[float], most: float = 3.0, source
             .withColumn("last", F.coalesce("b.tokens", F.lit(0)))
             .select("source", "source_size", "target", "whole", "left", "low", "last"), "thresholds")
     # the boundary document is taken if that brings the sum nearer to the target
-    limits = state.select(F.col("source").alias("_source"), "source_size", "target", "whole",
-                          (F.col("low") + F.when(F.col("left") * 2 > F.col("last"), 1).otherwise(0)).alias("limit"))
-    return (
-        sized.join(limits, F.col(source_col).eqNullSafe(F.col("_source")))
-        .withColumn("copies", (F.col("whole") + F.when(F.col("_hash") < F.col("limit"), 1).otherwise(0)).cast("int"))
-        .drop("_source", "_hash", "whole", "limit")
-    )
+    limits = state.select(F.struct("source", "source_size", "target", "whole",
+                                   (F.col("low") + F.when(F.col("left") * 2 > F.col("last"), 1).otherwise(0)).alias("limit")).alias("_mix"))
+    copies = (F.col("_mix.whole") + F.when(F.col("_hash") < F.col("_mix.limit"), 1).otherwise(0)).cast("int")
+    return sized.join(limits, F.col(source_col).eqNullSafe(F.col("_mix.source"))).select(
+        *(F.col(c) for c in sized.columns if c != "_hash"), "_mix.source_size", "_mix.target", copies.alias("copies"))

@@ -115,20 +115,29 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, relax: float = 1.0, shard
     shard's tree and streams the queries past it in blocks, so memory does not grow with
     either; each query keeps at most ``k`` rows a shard. Distances are Euclidean, ties go to
     the smaller id. Null, empty and zero vectors and those with null or non-finite
-    parts take no part, nor do rows without an id. Of rows that share an id, one counts. Vectors must be of one length; only
-    the most frequent length is searched.
+    parts take no part, nor do rows without an id. Of rows that share an id the one with the
+    least vector counts. Vectors are compared with those of their own length.
     """
     value = F.col(vector_col).cast("array<double>")
     clean = vectors.select(doc_key(id_col).alias("id"), value.alias("v"), is_query.alias("ask")).where(
         F.col(id_col).isNotNull() & F.col("v").isNotNull()
         & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0))
     clean = stored(clean, "vectors")
-    sizes = clean.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    length, total = (sizes["n"], sizes["count"]) if sizes else (0, 0)
-    shards = max(1, math.ceil(total / shard_rows))
-    clean = clean.where(F.size("v") == length)
-    held = clean.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("query"), "id", "v")
-    asked = clean.where("ask").select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("query"), "id", "v")
+    repeated = stored(clean.groupBy("id").count().where("count > 1").select("id"), "repeated-ids")  # only their vectors move
+    clean = clean.join(repeated, "id", "left_anti").unionByName(
+        clean.join(repeated, "id", "left_semi").groupBy("id").agg(F.min(F.struct("v", "ask")).alias("r")).select("id", "r.*"))
+    # each length has shards of its own, numbered on from those of shorter vectors
+    sizes = [(r["n"], math.ceil(r["count"] / shard_rows)) for r in clean.groupBy(F.size("v").alias("n")).count().orderBy("n").collect()]
+    first, shards = {}, 0
+    for length, count in sizes:
+        first[length] = (shards, count)
+        shards += count
+    if not shards:
+        return clean.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    lengths = F.create_map(*(x for n, (at, count) in first.items() for x in (F.lit(n), F.struct(F.lit(at).alias("at"), F.lit(count).alias("count")))))
+    clean = clean.withColumn("own", F.element_at(lengths, F.size("v")))
+    held = clean.select((F.col("own.at") + F.pmod(F.xxhash64("id"), F.col("own.count"))).cast("int").alias("shard"), F.lit(False).alias("query"), "id", "v")
+    asked = clean.where("ask").select(F.explode(F.sequence(F.col("own.at"), F.col("own.at") + F.col("own.count") - 1)).alias("shard"), F.lit(True).alias("query"), "id", "v")
     found = (
         held.unionByName(asked).repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "query", "id")
         .mapInArrow(_search(k, relax, 1024), "query_id long, vec_id long, score double")

@@ -7,6 +7,7 @@ from functools import lru_cache
 import numpy as np
 
 U = np.uint64
+BASE = 0x9E3779B97F4A7C15
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -15,7 +16,7 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U(32))
 
 
-@lru_cache(2)
+@lru_cache(3)
 def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     def up(b: int) -> np.ndarray:
         out = np.full(n, b, U)
@@ -27,7 +28,7 @@ def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
 class Rolling:
     """Hashes of any substring from two passes over the bytes."""
 
-    def __init__(self, data: np.ndarray, base: int = 0x9E3779B97F4A7C15):
+    def __init__(self, data: np.ndarray, base: int = BASE):
         size = 1 << int(max(len(data), 1 << 20) + 1).bit_length()
         self.up, self.down = _powers(base, size)
         value = np.random.default_rng(base & 0xFFFF).integers(1, 1 << 63, 256, dtype=U)

@@ -13,10 +13,11 @@ from the text alone, so copies are cut alike wherever they stand:
    gathered by trigger and its suffixes are ranked by prefix doubling; equal
    ranks, put in corpus order, show which strings came earlier.
 
-One row per phrase is shuffled instead of one per byte. Triggers that very many
-different phrases share (the edge of a passage found in a third of all
-documents) would gather in one task; for these, each string travels alone under
-its 128-bit fingerprint.
+One row per phrase is shuffled instead of one per byte. Very many different phrases may
+share a trigger, such as the edges of a passage found in a third of all documents. So
+phrases to be compared are cut again by a second rolling hash: equal strings still meet, most
+others part. Where over ``CROWDED`` pieces are left together, each of their strings
+travels under its 128-bit fingerprint, so that no task ranks them all.
 """
 
 from __future__ import annotations
@@ -27,25 +28,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from .rolling import U, Rolling, scramble
+from .rolling import BASE, U, Rolling, scramble
 from .tables import NO_ID, doc_key, stored
 
 GRAM = 24
 SEGMENT = 1 << 20
-#: Different phrases under one trigger from which on strings are compared one by one.
+#: Pieces that are ranked together at most; where more meet, strings are compared by fingerprint.
 CROWDED = 2000
+SECOND, THIRD = 0xC2B2AE3D27D4EB4F, 0xA0761D6478BD642F
 CHECK, MIXED, COVERED, WITNESS = range(4)
 PHRASES = "key long, phrase long, doc long, uid long, at long, n long, state int"
 PIECES = "key long, sub long, doc long, uid long, at long, n long, piece binary"
 SPANS = "doc long, uid long, at long, n long"
 
 
-def phrases(data: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+def phrases(data: np.ndarray, ends: np.ndarray, width: int, base: int = BASE) -> tuple[np.ndarray, ...]:
     """Trigger, content hash, first string start and number of strings of each phrase, and
     whether the trigger recurs inside it, without which no two of its strings are equal.
 
     ``ends`` are the ends of the texts laid end to end in ``data``."""
-    roll = Rolling(data)
+    roll = Rolling(data, base)
     count = len(data) - width + 1
     if count <= 0:
         return np.zeros(0, U), np.zeros(0, U), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
@@ -143,23 +145,34 @@ def _parse(width: int):
 
 
 def _pieces(width: int):
-    """The text under each asked-for phrase; under crowded triggers, one fingerprint per string."""
+    """The text under each asked-for phrase, cut once more by a second hash."""
     def run(batches):
         for batch in batches:
-            out = [[] for _ in range(7)]
-            for doc, uid, text, asks in zip(*(batch.column(c).to_pylist() for c in ("doc", "uid", "data", "asks"))):
-                for a in asks:
-                    at, n = a["at"], a["n"]
-                    piece = text[at:at + n + width - 1]
-                    if a["crowded"]:
-                        data, s = np.frombuffer(piece, np.uint8), np.arange(n)
-                        one, two = (Rolling(data, b).of(s, s + width).view(np.int64) for b in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))
-                        rows = (one.tolist(), two.tolist(), [doc] * n, [uid] * n, range(at, at + n), [1] * n, [None] * n)
-                    else:
-                        rows = ([a["trigger"]], [0], [doc], [uid], [at], [n], [piece])
-                    for column, more in zip(out, rows):
-                        column.extend(more)
-            yield pa.record_batch([pa.array(x, pa.int64()) for x in out[:6]] + [pa.array(out[6], pa.binary())],
+            held = [(doc, uid, a["at"], a["trigger"], text[a["at"]:a["at"] + a["n"] + width - 1])
+                    for doc, uid, text, asks in zip(*(batch.column(c).to_pylist() for c in ("doc", "uid", "data", "asks"))) for a in asks]
+            doc, uid, at, first = (np.array([h[i] for h in held], np.int64) for i in range(4))
+            data, ends = b"".join(h[4] for h in held), np.cumsum([len(h[4]) for h in held])
+            second, _, start, n, _ = phrases(np.frombuffer(data, np.uint8), ends, width, SECOND)
+            of = np.searchsorted(ends, start, "right")
+            key = scramble(first[of].view(U) * U(31) + second).view(np.int64)
+            text = [data[a:b] for a, b in zip(start.tolist(), (start + n + width - 1).tolist())]
+            yield pa.record_batch([key, np.zeros(len(of), np.int64), doc[of], uid[of], at[of] + start - np.append(0, ends)[of], n, pa.array(text, pa.binary())],
+                                  names=["key", "sub", "doc", "uid", "at", "n", "piece"])
+    return run
+
+
+def _strings(width: int):
+    """Pieces that are too many to rank together as one fingerprint for each of their strings."""
+    def run(batches):
+        for batch in batches:
+            data = np.frombuffer(b"".join(batch.column("piece").to_pylist()), np.uint8)
+            n = batch.column("n").to_numpy()
+            inner = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            begin = np.append(0, np.cumsum(n + width - 1))[:-1]
+            start = np.repeat(begin, n) + inner
+            one, two = (Rolling(data, base).of(start, start + width).view(np.int64) for base in (BASE, THIRD))
+            doc, uid, at = (np.repeat(batch.column(c).to_numpy(), n) for c in ("doc", "uid", "at"))
+            yield pa.record_batch([one, two, doc, uid, at + inner, np.ones(len(one), np.int64), pa.nulls(len(one), pa.binary())],
                                   names=["key", "sub", "doc", "uid", "at", "n", "piece"])
     return run
 
@@ -231,7 +244,7 @@ def _compare(width: int):
     return run
 
 
-def _cut(width: int):
+def _cut(width: int, characters: bool):
     def run(batches):
         for batch in batches:
             spans, kept = [], []
@@ -243,20 +256,22 @@ def _cut(width: int):
                     else:
                         merged.append([at, at + n + width - 1])
                 edge = [0, *(x for m in merged for x in m), len(text)]
-                kept.append(b"".join(text[a:b] for a, b in zip(edge[::2], edge[1::2])))
+                left = b"".join(text[a:b] for a, b in zip(edge[::2], edge[1::2]))
+                kept.append(left.decode(errors="ignore").encode() if characters and merged else left)
                 spans.append([{"start": a, "end": b} for a, b in merged])
             out = batch.drop_columns(["found"]).append_column("spans", pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))))
             yield out.append_column("kept", pa.array(kept, pa.binary()))
     return run
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 100, keep: list[str] | None = None) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 100, keep: list | None = None,
+                   characters: bool = False) -> DataFrame:
     """Cut every byte that lies in a ``width``-byte string which also starts earlier.
 
     Earlier means a smaller id, or the same document and an earlier start.
     Returns ``doc`` (the id), ``n_bytes``, ``spans`` (removed byte ranges, end
     exclusive), ``kept`` (the remaining bytes) and ``row``, the columns ``keep``. A null text is empty; null ids
-    sort first. Rows that repeat an id and text are one document and are cut alike;
+    sort first. With ``characters``, bytes left over from a character cut in half go too. Rows that repeat an id and text are one document and are cut alike;
     rows that share an id only are ordered by a hash of their text.
     """
     data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
@@ -274,17 +289,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .select("doc", "uid", "at", "n", "repeat", F.when(F.col("state") == MIXED, F.col("phrase")).otherwise(F.col("key")).alias("trigger"))
     )
     marks = stored(marks, "phrases")
-    asked = marks.where(~F.col("repeat"))
-    crowded = asked.groupBy("trigger").count().where(F.col("count") > CROWDED).select("trigger", F.lit(True).alias("crowded"))
-    asks = (
-        asked.join(crowded, "trigger", "left")
-        .groupBy("doc", "uid")
-        .agg(F.collect_list(F.struct("at", "n", "trigger", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("asks"))
-    )
+    asks = marks.where(~F.col("repeat")).groupBy("doc", "uid").agg(F.collect_list(F.struct("at", "n", "trigger")).alias("asks"))
+    # all columns of the rows, so that one exchange of the texts serves this join and the last one
+    pieces = stored(rows.join(asks.hint("shuffle_hash"), ["doc", "uid"]).mapInArrow(_pieces(width), PIECES), "pieces")
+    crowded = stored(pieces.groupBy("key").count().where(F.col("count") > CROWDED).select("key"), "crowded")
     partial = (
-        texts.join(asks.hint("shuffle_hash"), ["doc", "uid"])
-        .select("doc", "uid", "data", "asks")
-        .mapInArrow(_pieces(width), PIECES)
+        pieces.join(crowded, "key", "left_anti")
+        .unionByName(pieces.join(crowded, "key", "left_semi").select(*pieces.columns).mapInArrow(_strings(width), PIECES))
         .repartition("key")
         .sortWithinPartitions("key", "sub", "doc", "uid", "at")
         .mapInArrow(_compare(width), SPANS)
@@ -296,6 +307,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     joined = rows.join(repeats.hint("shuffle_hash"), ["doc", "uid"], "left")
     spans = ArrayType(StructType().add("start", LongType()).add("end", LongType()))
     return (
-        joined.mapInArrow(_cut(width), joined.drop("found").schema.add("spans", spans).add("kept", "binary"))
+        joined.mapInArrow(_cut(width, characters), joined.drop("found").schema.add("spans", spans).add("kept", "binary"))
         .select(F.nullif("doc", F.lit(NO_ID)).alias("doc"), F.length("data").cast("long").alias("n_bytes"), "spans", "kept", *(["row"] if keep else []))
     )
