@@ -26,6 +26,11 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def short_key(key: Column) -> Column:
+    """Half of a row's key, which together with its id names the row."""
+    return F.shiftright(key, 32).cast("int")
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the line model finds good."""
     model = line_quality.learn(docs, read_table(spark, sf_dir, "labels"))
@@ -35,24 +40,32 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, that with the smallest id.
 
-    Documents without an id come last in their group. Of rows alike in id and text one stays."""
+    Documents without an id come last in their group. Of rows alike in id and text one stays.
+    Null and blank texts are near-duplicates of one another."""
     found = simhash_dedup.near_duplicates(docs.select(row_key().alias("row"), "text"), id_col="row", words=3, distance=2)
     groups = found.groupBy("doc").agg(F.min("component").alias("component"), F.count("*").alias("times"))
-    ids = docs.select(row_key().alias("doc"), "doc_id").distinct()
+    rows = stored(groups.join(docs.select(row_key().alias("doc"), "doc_id").distinct(), "doc"), "groups")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "doc")
-    first = stored(groups.join(ids, "doc").groupBy("component").agg(F.min_by(F.struct("doc", "times"), order).alias("f")).select("f.*"), "first-of-groups")
-    once, often = (docs.join(part, row_key() == part["doc"], "left_semi") for part in (first.where("times = 1"), first.where("times > 1")))
-    return once.unionByName(often.dropDuplicates(["doc_id", "text"]))
+    first = rows.groupBy("component").agg(F.min_by("doc", order).alias("doc"))
+
+    def listed(part: DataFrame, name: str) -> DataFrame:
+        return stored(part.select(F.col("doc_id").alias("id"), short_key(F.col("doc")).alias("key")), name)
+
+    def same(part: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(part["id"]) & (short_key(row_key()) == part["key"])
+    # the lists name the few rows that go or repeat, so that most texts need not move
+    gone = listed(rows.join(first, "doc", "left_anti").unionByName(rows.where("times > 1")), "not-kept-as-they-are")
+    often = listed(rows.join(first, "doc", "left_semi").where("times > 1"), "kept-once")
+    return docs.join(gone, same(gone), "left_anti").unionByName(docs.join(often, same(often), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 100 bytes or more that an earlier document holds.
 
-    Every document stays, if only with what is its own. A character cut in half goes."""
+    Every document stays, if only with what is its own; null texts stay null. A character cut in half goes."""
     others = [c for c in docs.columns if c not in ("text", "n_chars")]
-    cut = suffix_dedup.remove_repeats(docs, keep=others)
-    text = F.when(F.size("spans") == 0, F.col("kept").cast("string")).otherwise(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
-    whole = cut.select("row.*", text.alias("text"))
+    cut = suffix_dedup.remove_repeats(docs, keep=[*others, F.col("text").isNull().alias("text")], characters=True)
+    whole = cut.select(*(F.col("row")[c].alias(c) for c in others), F.when(~F.col("row")["text"], F.col("kept").cast("string")).alias("text"))
     return whole.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
