@@ -16,7 +16,7 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U(32))
 
 
-@lru_cache(3)
+@lru_cache(2)
 def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     def up(b: int) -> np.ndarray:
         out = np.full(n, b, U)

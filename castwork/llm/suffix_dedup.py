@@ -14,9 +14,9 @@ from the text alone, so copies are cut alike wherever they stand:
    ranks, put in corpus order, show which strings came earlier.
 
 One row per phrase is shuffled instead of one per byte. Very many different phrases may
-share a trigger, such as the edges of a passage found in a third of all documents. So
-phrases to be compared are cut again by a second rolling hash: equal strings still meet, most
-others part. Where over ``CROWDED`` pieces are left together, each of their strings
+share a trigger, such as the edges of a passage found in a third of all documents. Where
+over ``CROWDED`` do, they are cut again by a second rolling hash: equal strings still meet, most
+others part. Where as many pieces are left together even so, each of their strings
 travels under its 128-bit fingerprint, so that no task ranks them all.
 """
 
@@ -29,13 +29,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from .rolling import BASE, U, Rolling, scramble
-from .tables import NO_ID, doc_key, stored
+from .tables import NO_ID, by_bytes, doc_key, stored
 
 GRAM = 24
 SEGMENT = 1 << 20
 #: Pieces that are ranked together at most; where more meet, strings are compared by fingerprint.
 CROWDED = 2000
-SECOND, THIRD = 0xC2B2AE3D27D4EB4F, 0xA0761D6478BD642F
+SECOND = 0xC2B2AE3D27D4EB4F
 CHECK, MIXED, COVERED, WITNESS = range(4)
 PHRASES = "key long, phrase long, doc long, uid long, at long, n long, state int"
 PIECES = "key long, sub long, doc long, uid long, at long, n long, piece binary"
@@ -144,36 +144,55 @@ def _parse(width: int):
     return run
 
 
+def _packed(key, sub, doc, uid, at, n, piece):
+    return pa.record_batch([*(pa.array(x, pa.int64()) for x in (key, sub, doc, uid, at, n)), pa.array(piece, pa.binary())],
+                           names=["key", "sub", "doc", "uid", "at", "n", "piece"])
+
+
 def _pieces(width: int):
-    """The text under each asked-for phrase, cut once more by a second hash."""
+    """The text under each asked-for phrase; under crowded triggers, cut once more by a second hash."""
+    def cut(held):
+        doc, uid, at, first = (np.array([h[i] for h in held], np.int64) for i in range(4))
+        data, ends = b"".join(h[4] for h in held), np.cumsum([len(h[4]) for h in held])
+        second, _, start, n, _ = phrases(np.frombuffer(data, np.uint8), ends, width, SECOND)
+        of = np.searchsorted(ends, start, "right")
+        key = scramble(first[of].view(U) * U(31) + second).view(np.int64)
+        text = [data[a:b] for a, b in zip(start.tolist(), (start + n + width - 1).tolist())]
+        return _packed(key, np.zeros(len(of), np.int64), doc[of], uid[of], at[of] + start - np.append(0, ends)[of], n, text)
+
     def run(batches):
+        held, size = [], 0
         for batch in batches:
-            held = [(doc, uid, a["at"], a["trigger"], text[a["at"]:a["at"] + a["n"] + width - 1])
-                    for doc, uid, text, asks in zip(*(batch.column(c).to_pylist() for c in ("doc", "uid", "data", "asks"))) for a in asks]
-            doc, uid, at, first = (np.array([h[i] for h in held], np.int64) for i in range(4))
-            data, ends = b"".join(h[4] for h in held), np.cumsum([len(h[4]) for h in held])
-            second, _, start, n, _ = phrases(np.frombuffer(data, np.uint8), ends, width, SECOND)
-            of = np.searchsorted(ends, start, "right")
-            key = scramble(first[of].view(U) * U(31) + second).view(np.int64)
-            text = [data[a:b] for a, b in zip(start.tolist(), (start + n + width - 1).tolist())]
-            yield pa.record_batch([key, np.zeros(len(of), np.int64), doc[of], uid[of], at[of] + start - np.append(0, ends)[of], n, pa.array(text, pa.binary())],
-                                  names=["key", "sub", "doc", "uid", "at", "n", "piece"])
+            whole = []
+            for doc, uid, text, asks in zip(*(batch.column(c).to_pylist() for c in ("doc", "uid", "data", "asks"))):
+                for a in asks:
+                    piece = text[a["at"]:a["at"] + a["n"] + width - 1]
+                    if not a["crowded"]:
+                        whole.append((a["trigger"], 0, doc, uid, a["at"], a["n"], piece))
+                        continue
+                    held.append((doc, uid, a["at"], a["trigger"], piece))
+                    size += len(piece)
+                    if size >= SEGMENT:
+                        yield cut(held)
+                        held, size = [], 0
+            if whole:
+                yield _packed(*zip(*whole))
+        if held:
+            yield cut(held)
     return run
 
 
 def _strings(width: int):
     """Pieces that are too many to rank together as one fingerprint for each of their strings."""
     def run(batches):
-        for batch in batches:
+        for batch in by_bytes(batches, "piece", SEGMENT // 4):
             data = np.frombuffer(b"".join(batch.column("piece").to_pylist()), np.uint8)
             n = batch.column("n").to_numpy()
             inner = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            begin = np.append(0, np.cumsum(n + width - 1))[:-1]
-            start = np.repeat(begin, n) + inner
-            one, two = (Rolling(data, base).of(start, start + width).view(np.int64) for base in (BASE, THIRD))
+            start = np.repeat(np.cumsum(n + width - 1) - (n + width - 1), n) + inner
+            one, two = (Rolling(data, base).of(start, start + width).view(np.int64) for base in (BASE, SECOND))
             doc, uid, at = (np.repeat(batch.column(c).to_numpy(), n) for c in ("doc", "uid", "at"))
-            yield pa.record_batch([one, two, doc, uid, at + inner, np.ones(len(one), np.int64), pa.nulls(len(one), pa.binary())],
-                                  names=["key", "sub", "doc", "uid", "at", "n", "piece"])
+            yield _packed(one, two, doc, uid, at + inner, np.ones(len(one), np.int64), pa.nulls(len(one), pa.binary()))
     return run
 
 
@@ -289,7 +308,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .select("doc", "uid", "at", "n", "repeat", F.when(F.col("state") == MIXED, F.col("phrase")).otherwise(F.col("key")).alias("trigger"))
     )
     marks = stored(marks, "phrases")
-    asks = marks.where(~F.col("repeat")).groupBy("doc", "uid").agg(F.collect_list(F.struct("at", "n", "trigger")).alias("asks"))
+    asked = marks.where(~F.col("repeat"))
+    busy = stored(asked.groupBy("trigger").count().where(F.col("count") > CROWDED).select("trigger", F.lit(True).alias("crowded")), "busy-triggers")
+    ask = F.struct("at", "n", "trigger", F.coalesce("crowded", F.lit(False)).alias("crowded"))
+    asks = asked.join(busy, "trigger", "left").groupBy("doc", "uid").agg(F.collect_list(ask).alias("asks"))
     # all columns of the rows, so that one exchange of the texts serves this join and the last one
     pieces = stored(rows.join(asks.hint("shuffle_hash"), ["doc", "uid"]).mapInArrow(_pieces(width), PIECES), "pieces")
     crowded = stored(pieces.groupBy("key").count().where(F.col("count") > CROWDED).select("key"), "crowded")
