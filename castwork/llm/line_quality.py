@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .rolling import Rolling
+from .rolling import PIECE, substring_hashes
 from .tables import by_bytes, keep_share
 
 BATCH_BYTES = 1 << 20
@@ -33,6 +33,15 @@ for _k, _chars in enumerate(KINDS, 1):
 SPACE = np.isin(np.arange(256), list(b" \t\r\n\v\f"))
 
 
+def repeats(values: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Whether each value came earlier in its group."""
+    order = np.lexsort((values, group))
+    values, group = values[order], group[order]
+    out = np.zeros(len(values), bool)
+    out[order[1:]] = (values[1:] == values[:-1]) & (group[1:] == group[:-1])
+    return out
+
+
 def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features of all lines of all texts, each line's bytes, and the number of lines of each text."""
     encoded = [t.encode() for t in texts]
@@ -42,28 +51,28 @@ def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     ends = np.cumsum([len(e) + 1 for e in encoded])
     lines = np.diff(np.searchsorted(stop, ends), prepend=0)
     size, count = stop - start, len(stop)
-    line = np.repeat(np.arange(count), size + 1)
-    kinds = np.bincount(line * 8 + KIND[data], minlength=count * 8).reshape(count, 8)
+    kinds = np.zeros((count, 8), np.int64)
+    for at in range(0, len(data), PIECE):  # long texts need no number for each of their bytes
+        piece = data[at:at + PIECE]
+        top = np.searchsorted(stop, at)
+        breaks = piece == 10
+        found = np.bincount((np.cumsum(breaks) - breaks) * 8 + KIND[piece])
+        part = kinds[top:top + -(-len(found) // 8)].reshape(-1)
+        part[:len(found)] += found
     share = kinds / np.maximum(size, 1)[:, None]
 
     space = SPACE[data]
-    gap = np.append(True, space[:-1])
-    first, last = np.flatnonzero(~space & gap), np.flatnonzero(~space & np.append(space[1:], True))
-    of_line = line[first]
+    first, last = np.flatnonzero(~space & np.append(True, space[:-1])), np.flatnonzero(~space & np.append(space[1:], True))
+    of_line = np.searchsorted(stop, first).astype(np.int32)
     words = np.maximum(np.bincount(of_line, minlength=count), 1)
-    roll = Rolling(data)
-    hashes = roll.of(first, last + 1)
-    order = np.lexsort((hashes, of_line))
-    again = np.zeros(len(first), bool)
-    again[order[1:]] = (hashes[order][1:] == hashes[order][:-1]) & (of_line[order][1:] == of_line[order][:-1])
-    after = np.append(False, (hashes[1:] == hashes[:-1]) & (of_line[1:] == of_line[:-1])) if len(first) else again
-    marked = KIND[data[last]] >= 5
-    marked &= KIND[data[last]] <= 6
+    hashes = substring_hashes(data, first, last + 1)
+    marked = np.isin(KIND[data[last]], (5, 6))
+    del space, first, last
+    after = np.zeros(len(hashes), bool)
+    after[1:] = (hashes[1:] == hashes[:-1]) & (of_line[1:] == of_line[:-1])
+    again = repeats(hashes, of_line)
     doc = np.repeat(np.arange(len(texts)), lines)
-    text = roll.of(start, stop)
-    order = np.lexsort((text, doc))
-    copied = np.zeros(count, bool)
-    copied[order[1:]] = (text[order][1:] == text[order][:-1]) & (doc[order][1:] == doc[order][:-1]) & (size[order][1:] > 0)
+    copied = repeats(substring_hashes(data, start, stop), doc) & (size > 0)
     per_word = lambda x: np.bincount(of_line, weights=x, minlength=count) / words
     out = np.column_stack([np.log1p(size), np.log1p(words), size / words, share[:, 1], share[:, 2], share[:, 4], share[:, 5], share[:, 6],
                            per_word(again), per_word(after), per_word(marked), copied])

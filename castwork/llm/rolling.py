@@ -8,6 +8,7 @@ import numpy as np
 
 U = np.uint64
 BASE = 0x9E3779B97F4A7C15
+PIECE = 1 << 20
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -37,3 +38,20 @@ class Rolling:
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return scramble((self.sums[end] - self.sums[start]) * self.down[start])
+
+
+def substring_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, base: int = BASE) -> np.ndarray:
+    """The same hashes for rising ``start`` and ``end``, from one piece of the bytes at a time.
+
+    Memory grows with the number of substrings, not with the bytes."""
+    before, after, down, total = np.zeros(len(start), U), np.zeros(len(end), U), np.zeros(len(start), U), 0
+    for a in range(0, len(data) + 1, PIECE):
+        roll = Rolling(data[a:a + PIECE], base)
+        up = pow(base, a, 1 << 64)
+        for where, sums in ((start, before), (end, after)):
+            i, j = np.searchsorted(where, (a, a + PIECE))
+            sums[i:j] = roll.sums[where[i:j] - a] * U(up) + U(total)
+        i, j = np.searchsorted(start, (a, a + PIECE))
+        down[i:j] = roll.down[start[i:j] - a] * U(pow(base, -a, 1 << 64))
+        total = (total + int(roll.sums[-1]) * up) % (1 << 64)
+    return scramble((after - before) * down)

@@ -10,6 +10,7 @@ comparison at an anchor takes all 64.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 from itertools import combinations
 
@@ -26,15 +27,29 @@ GOLAY_LENGTH, GOLAY_RADIUS = 23, 3
 GOLAY_GENERATOR = 0b101011100011
 MAX_DISTANCE = 2
 BATCH_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
+SPACE = re.compile(rb"\s")
+
+
+def shingles(text: str, words: int):
+    """The text's runs of ``words`` words, from one piece of the text at a time; a shorter text is one run."""
+    data, held, at, some = text.encode().lower(), [], 0, False
+    while at < len(data):
+        stop = SPACE.search(data, at + PIECE_BYTES)
+        end = stop.start() if stop else len(data)
+        held += data[at:end].split()
+        if len(held) >= words:
+            some = True
+            yield from map(b" ".join, zip(*(held[i:] for i in range(words))))
+            held = held[len(held) - words + 1:]
+        at = end
+    if held and not some:
+        yield b" ".join(held)
 
 
 def fingerprint(text: str, words: int) -> int:
     """Bits set in more than half of the XXH64 values (seed 42) of the text's shingles."""
-    found = text.encode().lower().split()
-    if not found:
-        return 0
-    shingles = map(b" ".join, zip(*(found[i:] for i in range(words)))) if len(found) >= words else [b" ".join(found)]
-    hashes = np.fromiter((xxhash.xxh64_intdigest(s, 42) for s in shingles), np.uint64)
+    hashes = np.fromiter((xxhash.xxh64_intdigest(s, 42) for s in shingles(text, words)), np.uint64)
     ones = np.zeros(64, np.int64)
     for i in range(0, len(hashes), 1 << 16):
         bits = np.unpackbits(hashes[i:i + (1 << 16)].astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
@@ -111,6 +126,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         docs.select(doc_key(id_col).alias("doc"), F.col(text_col).alias("text"))
         .mapInArrow(_fingerprints(words), "doc long, fingerprint long"), "fingerprints")
     classes = stored(prints.groupBy("fingerprint").agg(F.min("doc").alias("doc")), "classes")
+    # a small table grows sixty-fold here, so it is dealt out first
+    classes = classes.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
     rows = "anchor long, fingerprint long, doc long"
     home = classes.mapInArrow(_at_anchors(0), rows).alias("h")
     guests = classes.mapInArrow(_at_anchors(distance), rows).alias("g")

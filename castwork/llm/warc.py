@@ -4,6 +4,9 @@ Records follow WARC 1.1. A payload that recurs is stored once; its other pages
 become ``revisit`` records that name the first. Bodies are sent in chunks, and a
 record whose block is long is split into segments: the first keeps its type, the
 others are ``continuation`` records that name it.
+
+Archives of other crawlers are read as well: records that hold no page (``warcinfo``,
+``request``, ``metadata``) are passed over, and a missing digest is computed.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +30,9 @@ CHUNK_CHARS = 1 << 14
 ARCHIVE_BYTES = 16 << 20
 BATCH_BYTES = 4 << 20
 URN = "urn:page:"
+#: Record types that stand for a page.
+PAGES = ("response", "revisit", "resource")
+HEAD_END = re.compile(rb"\r?\n\r?\n")
 
 
 def digest(payload: bytes) -> str:
@@ -127,13 +134,18 @@ def write_archives(pages: DataFrame, path: str, least: int = 0, segment: int = S
     )
 
 
+def fields(head: bytes) -> dict[str, str]:
+    """Header fields under lower-case names."""
+    pairs = (line.partition(":") for line in head.decode("utf-8", "replace").splitlines())
+    return {name.strip().lower(): value.strip() for name, colon, value in pairs if colon}
+
+
 def parse(archive: io.BufferedIOBase):
     """The (headers, block) of each record, found by length and never by content."""
     while version := archive.readline():
         if not version.startswith(b"WARC/"):
             raise ValueError("an archive holds something else than records")
-        lines = iter(archive.readline, b"\r\n")
-        headers = {k.lower(): v for k, v in (line.decode().removesuffix(END).split(": ", 1) for line in lines)}
+        headers = fields(b"".join(iter(archive.readline, b"\r\n")))
         size = int(headers["content-length"])
         block = archive.read(size)
         if len(block) != size or archive.read(4) != b"\r\n\r\n":
@@ -171,27 +183,42 @@ def _batches(rows, columns: dict[str, str]):
         yield packed()
 
 
-def payload(origin: str, kind: str, said: str, refers_to: str | None, block: bytes) -> tuple:
-    """What a whole record says of its page, as in PAYLOADS."""
-    head, _, body = block.partition(b"\r\n\r\n")
-    fields = {k.lower(): v for k, v in (x.split(": ", 1) for x in head.decode().split(END)[1:])}
+def payload(origin: str, kind: str, said: str | None, refers_to: str | None, block: bytes) -> tuple:
+    """What a whole record says of its page, as in PAYLOADS.
+
+    Some crawlers store a body without the chunks that its header names, or take the digest
+    over the chunks; both are understood."""
+    head, body = {}, block
+    if block.startswith(b"HTTP/"):
+        end = HEAD_END.search(block)
+        head, body = fields(block[:end.start()] if end else block), block[end.end():] if end else b""
     if kind == "revisit":
-        return origin, kind, refers_to, int(fields["content-length"]), said, None
-    found = dechunked(body) if fields.get("transfer-encoding") == "chunked" else body
-    if digest(found) != said:
+        size = head.get("content-length", "")
+        return origin, kind, refers_to, int(size) if size.isdecimal() else None, said, None
+    found = body
+    if head.get("transfer-encoding", "").lower() == "chunked":
+        try:
+            found = dechunked(body)
+        except ValueError:  # stored without its chunks, which the digest confirms
+            pass
+    own = digest(found)
+    if said not in (None, own) and (found is body or digest(body) != said):
         raise ValueError(f"the payload of {origin} does not match its digest")
-    return origin, kind, refers_to, len(found), said, found
+    return origin, kind, refers_to, len(found), own, found
 
 
 def _scan(batches):
     for batch in batches:
         for data in batch.column("content"):
             for h, block in parse(opened(data.as_py())):
-                yield h, (h.get("warc-segment-origin-id", h["warc-record-id"]), h["warc-type"], h.get("warc-payload-digest", "").removeprefix("sha1:"), h.get("warc-refers-to")), block
+                said = h.get("warc-payload-digest", "")
+                # other digests than SHA-1 aren't compared, nor are those of pages that the crawler cut short
+                said = said[5:].upper() if said.lower().startswith("sha1:") and len(said) == 37 and "warc-truncated" not in h else None
+                yield h, (h.get("warc-segment-origin-id", h["warc-record-id"]), h["warc-type"], said, h.get("warc-refers-to")), block
 
 
 def _whole(batches):
-    return _batches((payload(*said, block) for h, said, block in _scan(batches) if "warc-segment-number" not in h), PAYLOADS)
+    return _batches((payload(*said, block) for h, said, block in _scan(batches) if "warc-segment-number" not in h and h["warc-type"] in PAGES), PAYLOADS)
 
 
 def _segments(batches):
@@ -201,28 +228,33 @@ def _segments(batches):
 
 
 def _joined(batches):
-    for batch in by_bytes(batches, "block", BATCH_BYTES):
-        yield from _batches((payload(*row) for row in zip(*(c.to_pylist() for c in batch.columns))), PAYLOADS)
+    def rows():
+        for batch in batches:
+            for *said, blocks in zip(*batch.columns):
+                yield payload(*(x.as_py() for x in said), b"".join(blocks.as_py()))
+    return _batches(rows(), PAYLOADS)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record: record_id, record_type, refers_to, payload_bytes, payload_digest, payload.
+def read_archives(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """One row per page record: record_id, record_type, refers_to, payload_bytes, payload_digest, payload.
 
-    Segments are gathered by the record they continue, put in order, and checked: numbers
-    must run from 1 without a gap and lengths add up to the stated total. Only
-    segmented records are shuffled. A revisit has no payload of its own. Broken archives
-    raise an error.
+    All files under ``path`` whose name fits ``names`` are read, plain or zipped; a task holds one
+    file at a time. Segments are gathered by the record they continue, put in order, and
+    checked: numbers must run from 1 without a gap and lengths add up to the stated total. Only
+    segmented records are shuffled. A revisit has no payload of its own. A payload is what was
+    sent, without chunks but otherwise encoded as it was. Broken archives raise an error.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(path).select("content")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", names).load(path).select("content")
     parts = F.array_sort(F.collect_list(F.struct("segment", "type", "digest", "refers_to", "total", "block")))
     length = F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + F.octet_length(p["block"]))
     first, last = F.get("parts", F.lit(0)), F.element_at("parts", -1)
     joined = (
         files.mapInArrow(_segments, ddl(SEGMENTS)).groupBy("origin").agg(parts.alias("parts"))
+        .where(first["type"].isin("continuation", *PAGES))
         .withColumn("whole", (last["segment"] == F.size("parts")) & (last["total"] == length))
         .select("origin", *(first[c].alias(c) for c in ("type", "digest", "refers_to")),
-                F.when(F.coalesce("whole", F.lit(False)), F.aggregate("parts", F.lit(b""), lambda b, p: F.concat(b, p["block"])))
-                .otherwise(F.raise_error(F.concat(F.lit("segments are missing from "), "origin"))).alias("block"))
+                F.when(F.coalesce("whole", F.lit(False)), F.col("parts.block"))
+                .otherwise(F.raise_error(F.concat(F.lit("segments are missing from "), "origin"))).alias("blocks"))
     )
     return files.mapInArrow(_whole, ddl(PAYLOADS)).unionByName(joined.mapInArrow(_joined, ddl(PAYLOADS)))
 

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from castwork.llm import decontaminate, graph, language_mix, line_quality, mixing, neighbours, queries, simhash_dedup, token_counts, toxicity, warc
+from castwork.llm import decontaminate, graph, language_mix, line_quality, mixing, neighbours, queries, rolling, simhash_dedup, token_counts, toxicity, warc
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score string"
 
@@ -270,3 +270,40 @@ def test_archives_are_read_plain_or_zipped_and_broken_ones_refused():
     assert found[0] == found[1] == found[2] and len(found[0]) > 2
     with pytest.raises(ValueError):
         list(warc.parse(warc.opened(plain[:-10])))
+
+
+def test_archives_of_other_crawlers_are_read(spark, tmp_path):
+    """Made-up records as other tools write them."""
+    def entry(kind, name, block, **more):
+        lines = "".join(f"{k.replace('_', '-')}:{v}\r\n" for k, v in more.items())
+        return f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{name}>\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    chunks = b"4\r\nmade\r\n3\r\n-up\r\n0\r\n\r\n"
+    head = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\nX-Name: caf\xe9\r\n\r\n"
+    sha = lambda data: "sha1:" + warc.digest(data)
+    one = [entry("warcinfo", "i", b"software: made-up\r\n"), entry("request", "q", b"GET / HTTP/1.1\r\n\r\n"), entry("metadata", "m", b"a: b"),
+           entry("response", "chunked", head + chunks, WARC_Payload_Digest=sha(b"made-up")),
+           entry("response", "digest-of-chunks", head + chunks, WARC_Payload_Digest=sha(chunks)),
+           entry("response", "already-joined", head + b"made-up", WARC_Payload_Digest=sha(b"made-up")),
+           entry("response", "no-digest", b"HTTP/1.0 200 OK\nServer: x\n\nmade-up"), entry("response", "cut", head + chunks[:12], WARC_Payload_Digest=sha(b"made-up"), WARC_Truncated="length"),
+           entry("request", "long", b"GET /", WARC_Segment_Number=1), entry("revisit", "again", b"", WARC_Refers_To="<chunked>")]
+    two = [entry("continuation", "long2", b" HTTP/1.1", WARC_Segment_Number=2, WARC_Segment_Origin_ID="<long>", WARC_Segment_Total_Length=14), entry("resource", "file", b"made-up", WARC_Payload_Digest="md5:0")]
+    (tmp_path / "crawl-1.warc").write_bytes(b"".join(one))
+    (tmp_path / "crawl-2.warc.gz").write_bytes(b"".join(map(gzip.compress, two)))
+    found = {r.record_id[1:-1]: r for r in warc.read_archives(spark, str(tmp_path)).collect()}
+    assert set(found) == {"chunked", "digest-of-chunks", "already-joined", "no-digest", "cut", "again", "file"}
+    assert (found["again"].refers_to, found["again"].payload, found["again"].payload_bytes) == ("<chunked>", None, None)
+    for name in set(found) - {"again", "cut"}:
+        assert (bytes(found[name].payload), found[name].payload_digest) == (b"made-up", warc.digest(b"made-up"))
+    assert bytes(found["cut"].payload) == chunks[:12]
+
+
+def test_long_texts_are_read_in_pieces(monkeypatch):
+    rng = random.Random(10)
+    texts = ["", "\n", "a"] + ["".join(rng.choice("ab c.d\n1!é?") for _ in range(rng.randint(0, 400))) for _ in range(60)]
+    features = line_quality.line_features(texts)
+    prints = [fingerprint(t) for t in texts]
+    monkeypatch.setattr(line_quality, "PIECE", 7)
+    monkeypatch.setattr(rolling, "PIECE", 7)
+    monkeypatch.setattr(simhash_dedup, "PIECE_BYTES", 7)
+    assert all(np.array_equal(a, b) for a, b in zip(features, line_quality.line_features(texts)))
+    assert [simhash_dedup.fingerprint(t, 3) % (1 << 64) for t in texts] == prints
