@@ -4,16 +4,19 @@
    are in items of that length for the similarity asked for, in whatever order. Of
    equally similar stretches the first ends in a shared shingle or starts the text, so
    only those are tried.
-2. Each distinct window and item gets a 64-bit SimHash over its shingles. The bits are
-   split into one block more than the radius, so two fingerprints within the radius
-   agree in at least one whole block; equal blocks make a candidate.
+2. Each distinct window and item gets a 64-bit SimHash over its shingles, split into four
+   blocks. Two fingerprints within RADIUS bits differ in at most three bits of some block, so
+   they meet at a value two bits from one and one bit from the other. Few others do.
 3. Candidates within the radius are compared exactly by weighted Jaccard similarity,
    a shingle weighing as often as it occurs.
+
+An item of fewer words than a shingle is one shingle, and only equal words match it.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,21 +24,29 @@ from pyspark.sql import functions as F
 from .tables import doc_key, real_id, stored
 
 SHINGLE = 5
-#: Texts at similarity 0.8 differ in 10 of 64 bits on average, in over 20 once in thousands.
-RADIUS = 20
+#: Texts at similarity 0.8 differ in 9 of 64 bits on average, and in over 15 twice in a hundred.
+RADIUS = 15
+BLOCKS, BLOCK_BITS = 4, 16
+#: Thai to Burmese, Khmer, kana and Chinese characters: scripts that put no spaces between words.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+
+
+def words(text: Column) -> Column:
+    """Lower-case runs of letters and digits; in scripts without spaces each character is a word."""
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"[\p{{L}}\p{{N}}&&[^{UNSPACED}]]+|[\p{{L}}\p{{N}}&&[{UNSPACED}]]"), F.lit(0))
+
+
+def runs(w: Column, size: int) -> Column:
+    """The hash of every run of ``size`` words."""
+    found = F.transform(F.sequence(F.lit(0), F.size(w) - size), lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(size))))
+    return F.when(F.size(w) >= size, found).otherwise(F.array().cast("array<bigint>"))
 
 
 def shingles(text: Column) -> Column:
     """The text's number of words, and the hash of every run of SHINGLE words in it.
 
-    Words are lower-case runs of letters and digits. They are bound to a lambda's variable,
-    so that the text is split once and not once a shingle."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-
-    def hashed(w: Column) -> Column:
-        runs = F.transform(F.sequence(F.lit(0), F.size(w) - SHINGLE), lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(SHINGLE))))
-        return F.struct(F.size(w).alias("n"), F.when(F.size(w) >= SHINGLE, runs).otherwise(F.array().cast("array<bigint>")).alias("s"))
-    return F.get(F.transform(F.array(words), hashed), F.lit(0))
+    Words are bound to a lambda's variable, so that the text is split once and not once a shingle."""
+    return F.get(F.transform(F.array(words(text)), lambda w: F.struct(F.size(w).alias("n"), runs(w, SHINGLE).alias("s"))), F.lit(0))
 
 
 def simhash(hashes: Column) -> Column:
@@ -46,10 +57,14 @@ def simhash(hashes: Column) -> Column:
     return reduce(Column.bitwiseOR, map(bit, range(64)))
 
 
-def blocks(fingerprint: Column) -> Column:
-    edges = [round(i * 64 / (RADIUS + 1)) for i in range(RADIUS + 2)]
-    return F.array(*(F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(fingerprint, a).bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("bits"))
-                     for i, (a, b) in enumerate(zip(edges, edges[1:]))))
+def blocks(fingerprint: Column, apart: int) -> Column:
+    """Each block's number with all values at most ``apart`` bits from its own."""
+    steps = F.lit([sum(1 << b for b in bits) for size in range(apart + 1) for bits in combinations(range(BLOCK_BITS), size)])
+
+    def near(i: int) -> Column:
+        bits = F.shiftrightunsigned(fingerprint, i * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)).cast("int")
+        return F.transform(steps, lambda step: F.struct(F.lit(i).alias("block"), bits.bitwiseXOR(step).alias("bits")))
+    return F.concat(*map(near, range(BLOCKS)))
 
 
 def window_starts(similarity: float) -> Column:
@@ -60,15 +75,37 @@ def window_starts(similarity: float) -> Column:
     return F.array_distinct(F.transform(ends, lambda end: F.greatest(end - size + 1, F.lit(0))))
 
 
+def short_leaks(docs: DataFrame, items: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Where ``items`` (item, words) of fewer than SHINGLE words stand in documents, word for word."""
+    sizes = [r["n"] for r in items.select(F.size("words").alias("n")).distinct().collect()]  # four at most
+    if not sizes:
+        return docs.sparkSession.createDataFrame([], "doc long, item long, similarity double, first_word int, n_words int")
+
+    def sized(w: Column, n: int) -> Column:
+        return F.transform(runs(w, n), lambda h, i: F.struct(F.lit(n).alias("n"), h.alias("h"), i.alias("at")))
+
+    def found(w: Column) -> Column:
+        return F.flatten(F.array(*(sized(w, n) for n in sizes)))
+    hashed = items.select("item", "words", F.explode(found(F.col("words"))).alias("r")).where(F.size("words") == F.col("r.n")).select("item", "r.n", "r.h")
+    return (
+        docs.select(doc_key(id_col).alias("doc"), F.explode(F.get(F.transform(F.array(words(F.col(text_col))), found), F.lit(0))).alias("r"))
+        .select("doc", "r.*").join(hashed, ["n", "h"]).groupBy("doc", "item")
+        .agg(F.lit(1.0).alias("similarity"), F.min("at").alias("first_word"), F.first("n").alias("n_words"))
+        .select(real_id("doc"), "item", "similarity", "first_word", "n_words")
+    )
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text",
                item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row for each document and item it holds: doc, item, similarity, first_word, n_words.
 
     Texts are compared as lower-case letters and digits. The row gives the most similar
-    window, the first one of equals. Null texts hold nothing, and items under five words have
-    no shingle and match nothing. Repeated items are compared once and reported each.
+    window, the first one of equals. Null texts and those without a word hold nothing and
+    match nothing. Repeated items are compared once and reported each.
     """
-    known = stored(items.select(F.col(item_id_col).alias("item"), shingles(F.col(item_text_col)).alias("t")).select("item", "t.*").where(F.size("s") > 0)
+    items = items.select(F.col(item_id_col).alias("item"), F.col(item_text_col).alias("text"))
+    brief = short_leaks(docs, stored(items.select("item", words(F.col("text")).alias("words")).where(F.size("words").between(1, SHINGLE - 1)), "short-items"), id_col, text_col)
+    known = stored(items.select("item", shingles(F.col("text")).alias("t")).select("item", "t.*").where(F.size("s") > 0)
                    .withColumn("text_key", F.xxhash64("n", "s")), "items")
     targets = known.dropDuplicates(["text_key"]).drop("item")
     wanted = targets.select("n", F.explode("s").alias("h")).distinct()
@@ -84,9 +121,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, id_co
         .withColumn("window_key", F.xxhash64("n", "s")), "window-texts")
 
     sides = []
-    for side, key in ((cut.select("window_key", "n", "s").dropDuplicates(["window_key"]), "window_key"), (targets, "text_key")):
+    for side, key, apart in ((cut.select("window_key", "n", "s").dropDuplicates(["window_key"]), "window_key", 1), (targets, "text_key", 2)):
         printed = side.select(key, "n", simhash(F.col("s")).alias("fp"))
-        sides.append(printed.select(key, "n", "fp", F.explode(blocks(F.col("fp"))).alias("at")))
+        sides.append(printed.select(key, "n", "fp", F.explode(blocks(F.col("fp"), apart)).alias("at")))
     a, b = (x.alias(name) for x, name in zip(sides, "ab"))
     near = a.join(b, F.expr(f"a.n = b.n AND a.at = b.at AND bit_count(a.fp ^ b.fp) <= {RADIUS}")).select("window_key", "text_key").distinct()
 
@@ -104,4 +141,5 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, id_co
         cut.select("doc", "start", "n", "window_key").join(shared.select("window_key", "text_key", "similarity"), "window_key")
         .join(known.select("item", "text_key"), "text_key")
         .groupBy("doc", "item").agg(best.alias("b")).select(real_id("doc"), "item", "b.*")
+        .unionByName(brief)
     )

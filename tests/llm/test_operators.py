@@ -235,7 +235,7 @@ def test_archives_keep_rows_whose_id_is_missing_or_repeats(spark, tmp):
 
 def test_leaks_equal_a_scan_of_all_windows(spark, odd):
     rng = random.Random(9)
-    items = {i: made_up_words(rng, rng.randint(12, 40)) for i in range(12)} | {50: None, 51: "too short"}
+    items = {i: made_up_words(rng, rng.randint(12, 40)) for i in range(12)} | {50: None, 51: "..."}
     docs = {}
     for i in range(80):
         item = items[i % 12].split()
@@ -264,6 +264,27 @@ def test_leaks_equal_a_scan_of_all_windows(spark, odd):
     assert decontaminate.find_leaks(odd, b).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces_leak_too(spark, odd):
+    """Made-up sentences; the Chinese one has eight words of one character each."""
+    items = [(1, "Too short!"), (2, "four words, no more"), (3, "我们今天去学校吧"), (4, "..."), (5, None), (6, "too short"), (7, "short")]
+    docs = [(1, "This is TOO short, too short."), (2, "four words no"), (3, "x 我们今天去学校吧。"), (4, "too, long"), (5, None), (6, "four words no more"), (None, "too short")]
+    a, b = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc, r.item): (r.similarity, r.first_word, r.n_words) for r in decontaminate.find_leaks(a, b).collect()}
+    assert found == {(1, 1): (1.0, 2, 2), (1, 6): (1.0, 2, 2), (1, 7): (1.0, 3, 1), (3, 3): (1.0, 1, 8), (6, 2): (1.0, 0, 4),
+                     (None, 1): (1.0, 0, 2), (None, 6): (1.0, 0, 2), (None, 7): (1.0, 1, 1)}
+    assert decontaminate.find_leaks(a, b.limit(0)).count() == decontaminate.find_leaks(a.limit(0), b).count() == 0
+
+
+def test_close_fingerprints_share_a_block_value(spark):
+    rng = random.Random(11)
+    pairs = []
+    for _ in range(400):
+        a = rng.getrandbits(64)
+        pairs.append([x - (1 << 64) if x >> 63 else x for x in (a, a ^ sum(1 << k for k in rng.sample(range(64), decontaminate.RADIUS)))])
+    both = spark.createDataFrame(pairs, "a long, b long").select(F.arrays_overlap(decontaminate.blocks(F.col("a"), 1), decontaminate.blocks(F.col("b"), 2)).alias("meet"))
+    assert both.where("meet").count() == len(pairs)
+
+
 def test_archives_are_read_plain_or_zipped_and_broken_ones_refused():
     plain = "".join(text + "\r\n\r\n" for text in warc.records(1, "u", "made-up page " * 50, warc.digest(b"made-up page " * 50), None, segment=300)).encode()
     found = [list(warc.parse(warc.opened(data))) for data in (plain, gzip.compress(plain), gzip.compress(plain[:400]) + gzip.compress(plain[400:]))]
