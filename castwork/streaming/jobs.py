@@ -15,7 +15,7 @@ from ..schemas import SNAPSHOT_COLUMNS, text_schema
 from ..session import work_dir
 from ..sources import files
 from ..sources.landing import RUN_FILE_GLOB, relative_path
-from ..sources.tables import TABLE_SCHEMAS, read_table
+from ..sources.tables import TABLE_SCHEMAS, read_table, table_path
 
 RATE_PER_SECOND = 10
 BURST = 30
@@ -24,7 +24,10 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A folder of Parquet tables read as a stream of one table's files."""
+    """One table of a folder of Parquet tables read as a stream of its files, be it one file or a folder of part files."""
+    path = table_path(data_dir, name)
+    if files.is_folder(spark, path):
+        return folder_stream(spark, path, name, max_files)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
