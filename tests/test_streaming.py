@@ -49,7 +49,8 @@ def test_missing_keys_stream_has_no_repeats(spark, sf01, tmp):
 def test_tables_stored_as_folders_are_streamed_whole(spark, sf01, tmp):
     for name in ("stream_pages", "stream_snapshots", "api_requests", "user_profiles"):
         spark.read.parquet(f"{sf01}/{name}.parquet").repartition(3).write.parquet(f"{tmp}/{name}.parquet")
-    for query in (S.release_times_stream, S.run_summary_stream, S.flatten_pages_stream):
+    for query in (S.flatten_pages_stream, S.run_summary_stream, S.missing_broadcasters_stream, S.release_times_stream,
+                  S.token_bucket_admission_stream):
         got, exp = (collections.Counter(map(tuple, query(spark, folder).collect())) for folder in (tmp, sf01))
         assert got == exp and got
 
