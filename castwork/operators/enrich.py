@@ -85,13 +85,15 @@ def enrich_partitions(spark: SparkSession, keys: DataFrame, fetch: Callable[[lis
     """Fetch every distinct key once, land the responses at ``responses_path``
     and return one decoded profile per key that resolved.
 
+    Keys are asked in order, so that a service which stores them in order reads little for each call.
     A key answered with None is asked again after ``pause`` seconds, then after twice as long, and
     so on, up to ``attempts`` times in all; its last response lands empty."""
     ship_package(spark, __name__)
     distinct = settled(keys.select(keys.columns[0]).distinct(), "keys-to-fetch")
     tasks = max(1, min(partitions, spark.sparkContext.defaultParallelism, -(-distinct.count() // chunk)))
     call = _caller(fetch, tasks, rate, burst, chunk, time.time(), attempts, pause)
-    responses = distinct.repartition(tasks).mapInPandas(call, RESPONSE_SCHEMA)
+    dealt = distinct.repartitionByRange(tasks, distinct.columns[0]).sortWithinPartitions(distinct.columns[0])
+    responses = dealt.mapInPandas(call, RESPONSE_SCHEMA)
     responses.write.mode("errorifexists").parquet(responses_path)
     landed = spark.read.schema(RESPONSE_SCHEMA).parquet(responses_path)
     return earliest_profiles(landed)

@@ -55,3 +55,11 @@ def test_refused_keys_are_asked_again_later(spark, tmp):
     keys = spark.createDataFrame([(str(i),) for i in range(12)], "k string")
     found = enrich_partitions(spark, keys, service, f"{tmp}/responses", partitions=2, rate=1000.0, burst=100.0, pause=0.2)
     assert found.count() == 12 and spark.read.parquet(f"{tmp}/responses").count() == 12
+
+
+def test_each_call_asks_for_keys_that_lie_together(spark, tmp):
+    keys = spark.createDataFrame([(f"{i * 37 % 200:03}",) for i in range(200)], "id string").repartition(7)
+    enrich_partitions(spark, keys, lambda ks: [f"{ks[0]}-{ks[-1]}"] * len(ks), f"{tmp}/responses", partitions=3, rate=5000.0)
+    calls = sorted({r.body for r in spark.read.parquet(f"{tmp}/responses").collect()})
+    first, last = zip(*(c.split("-") for c in calls))
+    assert all(a < b for a, b in zip(last, first[1:])) and (first[0], last[-1]) == ("000", "199")
