@@ -146,6 +146,14 @@ def test_components_of_paths_and_stars(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in [*range(100, 130), 200]}
 
 
+def test_links_are_searched_for_once(spark, monkeypatch):
+    plans, stored = [], graph.stored
+    monkeypatch.setattr(graph, "stored", lambda df, name: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or stored(df, name))
+    got = graph.components(spark.range(1, 9).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b")))
+    assert {(r.node, r.component) for r in got.collect()} == {(i, 0) for i in range(9)}
+    assert sum(p.count("Range (") for p in plans) == 1
+
+
 def test_line_labels_tell_made_up_junk(spark, odd):
     rng = random.Random(6)
     good = lambda: made_up_words(rng, 12).capitalize() + "."
