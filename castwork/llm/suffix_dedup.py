@@ -15,8 +15,10 @@ from the text alone, so copies are cut alike wherever they stand:
 
 One row per phrase is shuffled instead of one per byte. Very many different phrases may
 share a trigger, such as the edges of a passage found in a third of all documents. Where
-over ``CROWDED`` do, they are cut again by a second rolling hash: equal strings still meet, most
-others part. Where as many pieces are left together even so, each of their strings
+over ``CROWDED`` do, they are cut again into ``BLOCK`` strings that start equally far before
+the trigger, and meet under all the bytes that these have in common: equal strings still do, those that
+reach a little into different texts part. Where as many pieces are left together even
+so, equal ones are settled as a whole, and each string of the others
 travels under its 128-bit fingerprint, so that no task ranks them all.
 """
 
@@ -35,6 +37,8 @@ GRAM = 24
 SEGMENT = 1 << 20
 #: Pieces that are ranked together at most; where more meet, strings are compared by fingerprint.
 CROWDED = 2000
+#: Strings in a piece under a crowded trigger.
+BLOCK = 8
 SECOND = 0xC2B2AE3D27D4EB4F
 CHECK, MIXED, COVERED, WITNESS = range(4)
 PHRASES = "key long, phrase long, doc long, uid long, at long, n long, state int"
@@ -42,17 +46,22 @@ PIECES = "key long, sub long, doc long, uid long, at long, n long, piece binary"
 SPANS = "doc long, uid long, at long, n long"
 
 
-def phrases(data: np.ndarray, ends: np.ndarray, width: int, base: int = BASE) -> tuple[np.ndarray, ...]:
+def _grams(roll: Rolling, gram: int) -> np.ndarray:
+    """The hash of the ``gram`` bytes from each place on."""
+    return scramble((roll.sums[gram:] - roll.sums[:-gram]) * roll.down[:len(roll.sums) - gram])
+
+
+def phrases(data: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """Trigger, content hash, first string start and number of strings of each phrase, and
     whether the trigger recurs inside it, without which no two of its strings are equal.
 
     ``ends`` are the ends of the texts laid end to end in ``data``."""
-    roll = Rolling(data, base)
+    roll = Rolling(data)
     count = len(data) - width + 1
     if count <= 0:
         return np.zeros(0, U), np.zeros(0, U), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
     gram = min(GRAM, width)
-    least = scramble((roll.sums[gram:] - roll.sums[:-gram]) * roll.down[:len(data) - gram + 1])
+    least = _grams(roll, gram)
     short = least.astype(np.uint32)
     grams, w = width - gram + 1, 1
     while w * 2 <= grams:
@@ -136,7 +145,8 @@ def _parse(width: int):
             spans = _joined(doc[c], uid[c], at[c], n[c])
             parts = [(trigger[k], phrase[k], doc[k], uid[k], at[k], n[k], np.full(len(k), s, np.int32))
                      for k, s in ((heads[~mixed & ~alike], CHECK), (heads[mixed | alike], MIXED), (np.append(witness, heads[alike]), WITNESS))]
-            parts[1] = (scramble((parts[1][2] * 31 + parts[1][4]).view(U)).view(np.int64), parts[1][0], *parts[1][2:])
+            # equal phrases still meet, but not all that share a trigger
+            parts[1] = (scramble((parts[1][1] * 31 + parts[1][0]).view(U)).view(np.int64), parts[1][0], *parts[1][2:])
             alone = scramble((spans[0] * 31 + spans[2]).view(U)).view(np.int64)
             parts.append((alone, alone, *spans, np.full(len(alone), COVERED, np.int32)))
             yield pa.record_batch([np.concatenate(x) for x in zip(*parts)],
@@ -150,15 +160,28 @@ def _packed(key, sub, doc, uid, at, n, piece):
 
 
 def _pieces(width: int):
-    """The text under each asked-for phrase; under crowded triggers, cut once more by a second hash."""
+    """The text under each asked-for phrase; under crowded triggers, in blocks keyed by the bytes that their strings share."""
+    gram = min(GRAM, width)
+
     def cut(held):
-        doc, uid, at, first = (np.array([h[i] for h in held], np.int64) for i in range(4))
-        data, ends = b"".join(h[4] for h in held), np.cumsum([len(h[4]) for h in held])
-        second, _, start, n, _ = phrases(np.frombuffer(data, np.uint8), ends, width, SECOND)
-        of = np.searchsorted(ends, start, "right")
-        key = scramble(first[of].view(U) * U(31) + second).view(np.int64)
+        doc, uid, at, trigger = (np.array([h[i] for h in held], np.int64) for i in range(4))
+        data, size = b"".join(h[4] for h in held), np.array([len(h[4]) for h in held])
+        roll = Rolling(np.frombuffer(data, np.uint8))
+        hits = np.flatnonzero(_grams(roll, gram) == np.repeat(trigger.view(U), size)[:len(data) - gram + 1])
+        n, begin = size - width + 1, np.cumsum(size) - size
+        of = np.repeat(np.arange(len(held)), n)
+        start = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + begin[of]
+        hit = hits[np.searchsorted(hits, start)]  # the first trigger in each string
+        block = (hit - start) // BLOCK
+        new = np.ones(len(start), bool)
+        new[1:] = (of[1:] != of[:-1]) | (hit[1:] != hit[:-1]) | (block[1:] != block[:-1])
+        first = np.flatnonzero(new)
+        n = np.diff(np.append(first, len(start)))
+        of, start, hit, block = (x[first] for x in (of, start, hit, block))
+        shared = roll.of(hit - block * BLOCK, hit - np.minimum(block * BLOCK + BLOCK - 1, width - gram) + width)
+        key = scramble(shared * U(31) + block.astype(U)).view(np.int64)
         text = [data[a:b] for a, b in zip(start.tolist(), (start + n + width - 1).tolist())]
-        return _packed(key, np.zeros(len(of), np.int64), doc[of], uid[of], at[of] + start - np.append(0, ends)[of], n, text)
+        return _packed(key, np.zeros(len(of), np.int64), doc[of], uid[of], at[of] + start - begin[of], n, text)
 
     def run(batches):
         held, size = [], 0
@@ -303,7 +326,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     marks = (
         found.withColumn("mixed", F.min(own).over(whole) != F.max(own).over(whole))  # first, so that one exchange by key serves both
         .withColumn("lead", F.first(F.struct("doc", "uid", "at")).over(place))
-        .withColumn("repeat", (F.col("state") == COVERED) | ((F.col("state") == CHECK) & (F.col("lead") != F.struct("doc", "uid", "at"))))
+        .withColumn("repeat", (F.col("state") == COVERED) | (F.col("state").isin(CHECK, MIXED) & (F.col("lead") != F.struct("doc", "uid", "at"))))
         .where(F.col("repeat") | (F.col("state") == MIXED) | ((F.col("state") == CHECK) & F.col("mixed")))
         .select("doc", "uid", "at", "n", "repeat", F.when(F.col("state") == MIXED, F.col("phrase")).otherwise(F.col("key")).alias("trigger"))
     )
@@ -315,15 +338,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # all columns of the rows, so that one exchange of the texts serves this join and the last one
     pieces = stored(rows.join(asks.hint("shuffle_hash"), ["doc", "uid"]).mapInArrow(_pieces(width), PIECES), "pieces")
     crowded = stored(pieces.groupBy("key").count().where(F.col("count") > CROWDED).select("key"), "crowded")
+    held = pieces.join(crowded, "key", "left_semi")
+    spot = F.struct("doc", "uid", "at")
+    firsts = stored(held.groupBy("piece").agg(F.min(spot).alias("lead"), F.first("n").alias("n")), "crowded-pieces")
+    copies = held.drop("n").join(firsts, "piece").where(spot != F.col("lead")).select("doc", "uid", "at", "n")
     partial = (
         pieces.join(crowded, "key", "left_anti")
-        .unionByName(pieces.join(crowded, "key", "left_semi").select(*pieces.columns).mapInArrow(_strings(width), PIECES))
+        .unionByName(firsts.select(F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("sub"), "lead.*", "n", "piece").mapInArrow(_strings(width), PIECES))
         .repartition("key")
         .sortWithinPartitions("key", "sub", "doc", "uid", "at")
         .mapInArrow(_compare(width), SPANS)
     )
     repeats = (
-        marks.where("repeat").select("doc", "uid", "at", "n").unionByName(partial)
+        marks.where("repeat").select("doc", "uid", "at", "n").unionByName(copies).unionByName(partial)
         .groupBy("doc", "uid").agg(F.collect_list(F.struct("at", "n")).alias("found"))
     )
     joined = rows.join(repeats.hint("shuffle_hash"), ["doc", "uid"], "left")

@@ -49,6 +49,21 @@ def test_same_as_brute_force(spark, monkeypatch, crowded, segment):
     assert got == brute({k: v.encode() for k, v in texts.items()}, 100)
 
 
+def test_a_passage_in_most_texts_needs_no_row_for_each_of_its_strings(spark, monkeypatch):
+    rng, made = random.Random(9), []
+    line = lambda n: "".join(rng.choice("abcdefghij ") for _ in range(n))
+    passage = line(300)
+    texts = {i: line(150) + ".\n" + passage + "\n" + line(150) for i in range(400)}
+    stored = S.stored
+    monkeypatch.setattr(S, "stored", lambda df, name: made.append((name, out := stored(df, name))) or out)
+    monkeypatch.setattr(S, "CROWDED", 50)
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(40)
+    got = {r.doc: bytes(r.kept) for r in S.remove_repeats(df).collect()}
+    assert got == brute({k: v.encode() for k, v in texts.items()}, 100)
+    one_by_one = dict(made)["crowded-pieces"].selectExpr("sum(n)").first()[0]
+    assert 0 < one_by_one <= S.BLOCK * len(texts)
+
+
 def test_odd_rows(spark):
     long = "".join(chr(97 + i * i % 23) for i in range(300))
     rows = [(None, long, 1), (1, long, 2), (1, long, 2), (2, None, 3), (3, "", 4)]
