@@ -131,7 +131,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = "anchor long, fingerprint long, doc long"
     home = classes.mapInArrow(_at_anchors(0), rows).alias("h")
     guests = classes.mapInArrow(_at_anchors(distance), rows).alias("g")
-    links = home.join(guests, F.expr(
+    # The planner takes both sides to be as small as the fingerprints they come from. Without the
+    # hint it would broadcast the sixty-fold one, which then passes whole through Spark's driver.
+    links = home.join(guests.hint("merge"), F.expr(
         f"h.anchor = g.anchor AND h.fingerprint < g.fingerprint AND bit_count(h.fingerprint ^ g.fingerprint) <= {distance}"
     )).select(F.col("h.doc").alias("a"), F.col("g.doc").alias("b"))
     joined = components(links)

@@ -154,6 +154,13 @@ def test_links_are_searched_for_once(spark, monkeypatch):
     assert sum(p.count("Range (") for p in plans) == 1
 
 
+def test_fingerprints_are_not_broadcast_to_be_compared(spark, odd, monkeypatch):
+    plans, stored = [], graph.stored
+    monkeypatch.setattr(graph, "stored", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(df, name))
+    simhash_dedup.near_duplicates(odd)
+    assert "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+
+
 def test_line_labels_tell_made_up_junk(spark, odd):
     rng = random.Random(6)
     good = lambda: made_up_words(rng, 12).capitalize() + "."
